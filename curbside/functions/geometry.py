@@ -26,11 +26,15 @@ METRES_PER_MILE = 1609.344
 
 
 def snap(c) -> Column:
-    return F.round(col(c) * F.lit(SNAP))
+    """Coordinate in integer units of 1e-7 degree (as an integral double)."""
+    return F.rint(col(c) * F.lit(SNAP))
 
 
 def edges_from_pairs(points) -> Column:
-    """Edges of a ring given as array<array<double>> ([lng, lat] pairs)."""
+    """Edges of a ring given as array<array<double>> ([lng, lat] pairs).
+
+    Each edge also carries its snapped coordinates sx1, sy1, sx2, sy2.
+    """
     pts = col(points)
     n = F.size(pts)
     return F.transform(
@@ -40,12 +44,16 @@ def edges_from_pairs(points) -> Column:
             pts[i][1].alias("y1"),
             pts[F.pmod(i + 1, n)][0].alias("x2"),
             pts[F.pmod(i + 1, n)][1].alias("y2"),
+            snap(pts[i][0]).alias("sx1"),
+            snap(pts[i][1]).alias("sy1"),
+            snap(pts[F.pmod(i + 1, n)][0]).alias("sx2"),
+            snap(pts[F.pmod(i + 1, n)][1]).alias("sy2"),
         ),
     )
 
 
 def edges_from_ring(ring) -> Column:
-    """Edges of a ring given as array<struct<lng, lat>>."""
+    """Edges of a ring given as array<struct<lng, lat>> (with snapped copies)."""
     pts = col(ring)
     n = F.size(pts)
     return F.transform(
@@ -55,6 +63,10 @@ def edges_from_ring(ring) -> Column:
             pts[i]["lat"].alias("y1"),
             pts[F.pmod(i + 1, n)]["lng"].alias("x2"),
             pts[F.pmod(i + 1, n)]["lat"].alias("y2"),
+            snap(pts[i]["lng"]).alias("sx1"),
+            snap(pts[i]["lat"]).alias("sy1"),
+            snap(pts[F.pmod(i + 1, n)]["lng"]).alias("sx2"),
+            snap(pts[F.pmod(i + 1, n)]["lat"]).alias("sy2"),
         ),
     )
 
@@ -66,16 +78,15 @@ def crosses(e: Column, x: Column, y: Column) -> Column:
     return F.when(spans, x < x_at).otherwise(F.lit(False))
 
 
-def on_edge(e: Column, x: Column, y: Column) -> Column:
-    """Is (x, y) on segment e? Exact on the 1e-7 degree grid."""
-    X, Y = snap(x), snap(y)
-    X1, Y1, X2, Y2 = snap(e["x1"]), snap(e["y1"]), snap(e["x2"]), snap(e["y2"])
+def on_edge(e: Column, X: Column, Y: Column) -> Column:
+    """Is the snapped point (X, Y) on segment e? Exact on the 1e-7 degree grid.
+
+    The bounds tests come first so that most edges are rejected cheaply.
+    """
+    X1, Y1, X2, Y2 = e["sx1"], e["sy1"], e["sx2"], e["sy2"]
+    in_box = Y.between(F.least(Y1, Y2), F.greatest(Y1, Y2)) & X.between(F.least(X1, X2), F.greatest(X1, X2))
     cross = (X2 - X1) * (Y - Y1) - (Y2 - Y1) * (X - X1)
-    return (
-        (cross == 0)
-        & X.between(F.least(X1, X2), F.greatest(X1, X2))
-        & Y.between(F.least(Y1, Y2), F.greatest(Y1, Y2))
-    )
+    return in_box & (cross == 0)
 
 
 def odd_crossings(edges: Column, x: Column, y: Column) -> Column:
@@ -83,7 +94,8 @@ def odd_crossings(edges: Column, x: Column, y: Column) -> Column:
 
 
 def on_boundary(edges: Column, x: Column, y: Column) -> Column:
-    return F.exists(edges, lambda e: on_edge(e, x, y))
+    X, Y = snap(x), snap(y)
+    return F.exists(edges, lambda e: on_edge(e, X, Y))
 
 
 def in_or_on_ring(edges, x, y) -> Column:

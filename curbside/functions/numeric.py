@@ -60,9 +60,11 @@ def short_decimal(x, places: int = 2) -> Column:
 
     0.6 -> '0.6', -1 -> '-1.0', 2728.12 -> '2728.12'.
     """
-    text = F.bround(col(x), places).cast(f"decimal(38,{places})").cast("string")
-    trimmed = F.regexp_replace(text, r"0+$", "")
-    return F.regexp_replace(trimmed, r"\.$", ".0")
+    rounded = F.bround(col(x), places)
+    text = rounded.cast(f"decimal(38,{places})").cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", ".0")
+    # A negative value that rounds to zero keeps its sign: '-0.0'.
+    return F.when((rounded == 0) & (col(x) < 0), F.lit("-0.0")).otherwise(trimmed)
 
 
 def coordinate_text(x, places: int = 6) -> Column:

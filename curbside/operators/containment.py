@@ -32,7 +32,8 @@ class RegionIndex:
                  max_broadcast_rows: int = 200_000):
         self.strip_deg = strip_deg
         self.regions = valid_regions(region_shapes)
-        index = build_strip_index(self.regions, strip_deg)
+        # The index is small and reused by every query of a job: keep it cached.
+        index = build_strip_index(self.regions, strip_deg).persist()
         self.table = broadcast_if_small(index, max_broadcast_rows)
 
     def strip_of(self, lat: Column) -> Column:

@@ -11,6 +11,19 @@ from curbside.operators.containment import RegionIndex
 from curbside.sources.tables import Tables
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an input that arrives in fewer partitions than the cluster has cores.
+
+    A file written as one row group is read by a single task; every per-row
+    step after it would then run on one core. Large inputs made of many
+    files or row groups already have enough partitions and pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Workload:
     def __init__(self, spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT_CONFIG):
         self.spark = spark
@@ -20,7 +33,7 @@ class Workload:
 
     @cached_property
     def trips(self) -> DataFrame:
-        return self.tables.trips()
+        return spread(self.tables.trips())
 
     @cached_property
     def regions(self) -> RegionIndex:
@@ -31,3 +44,7 @@ class Workload:
 
     def clean(self, keep_region_codes: bool = False) -> DataFrame:
         return clean(self.trips, self.regions, self.config, keep_region_codes)
+
+    def clean_of(self, trips: DataFrame, keep_region_codes: bool = False) -> DataFrame:
+        """Clean another frame of trips (a sample, a batch) with these regions."""
+        return clean(trips, self.regions, self.config, keep_region_codes)
