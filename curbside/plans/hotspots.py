@@ -259,8 +259,13 @@ def mine_slot_hotspots(spark: SparkSession, data_dir: str, k: int = 1000, seed:
     number of components by the slot's trips so that components hold enough
     pickups to be outlined.
     """
-    pts = _slot_points(Workload(spark, data_dir).clean())
-    return mine_hotspots(pts, ["weekday", "hour"], k, seed, min_trips_per_component)
+    return mine_hotspots_from_clean(Workload(spark, data_dir).clean(), k, seed, min_trips_per_component)
+
+
+def mine_hotspots_from_clean(clean: DataFrame, k: int = 1000, seed: int = DEFAULT_SEED,
+                             min_trips_per_component: int = 20) -> DataFrame:
+    """Scored hulls of every slot's mixture components, from clean trips."""
+    return mine_hotspots(_slot_points(clean), ["weekday", "hour"], k, seed, min_trips_per_component)
 
 
 def mine_band_hotspots(spark: SparkSession, data_dir: str, k: int = 1000, fraction: float = BAND_SAMPLE_FRACTION,

@@ -215,3 +215,63 @@ def write_map_layers(layers: DataFrame, path: str) -> None:
     """One folder of GeoJSON feature lines per layer (layer=regions, layer=hotspots)."""
     layers.select("layer", "geojson").write.mode("overwrite").partitionBy("layer").text(path)
 
+
+
+# ------------------------------------------------------------- run-by-run merge
+
+def _run_key(run_at) -> str:
+    return run_at.strftime("%Y%m%dT%H%M%S%f")
+
+
+def merged_runs(spark: SparkSession, store: str) -> set[str]:
+    from pyspark.sql.utils import AnalysisException
+    try:
+        return {r["run"] for r in spark.read.json(f"{store}/_merged").select("run").collect()}
+    except AnalysisException:
+        return set()
+
+
+def merge_run(spark: SparkSession, store: str, run_rows: DataFrame, key: str) -> None:
+    """Merge one mining run into the serving table under ``store``.
+
+    The run's distinct rows are kept as a layer (runs/run=<key>) and its
+    rejects quarantined. Then every weekday the run touches is rebuilt from
+    the merged layers: per slot, the rows of the newest run covering it.
+    Slots the run does not cover keep their rows; weekdays it does not
+    touch are not rewritten. Merging the same run again changes nothing.
+    """
+    judged_alone = judge_hotspots(run_rows)
+    run_rows.dropDuplicates().write.mode("overwrite").parquet(f"{store}/runs/run={key}")
+    (judged_alone.where(F.col("reason").isNotNull()).drop("ring")
+     .write.mode("overwrite").parquet(f"{store}/quarantine/run={key}"))
+    done = merged_runs(spark, store) | {key}
+    layers = (spark.read.parquet(f"{store}/runs").where(F.col("run").isin(sorted(done))).drop("run"))
+    touched = spark.read.parquet(f"{store}/runs/run={key}").select("weekday").distinct()
+    scope = layers.join(F.broadcast(touched), "weekday", "left_semi")
+    write_published(published_frame(scope), f"{store}/table")
+    spark.createDataFrame([(key,)], "run string").coalesce(1).write.mode("overwrite").json(
+        f"{store}/_merged/run={key}")
+
+
+def upsert(spark: SparkSession, mined: DataFrame, store: str, max_runs: int | None = None) -> DataFrame:
+    """Merge the runs of ``mined`` in run_at order, resuming after the last merged run."""
+    # One row per mining run: a short list.
+    runs = sorted(r["run_at"] for r in mined.select("run_at").distinct().collect())
+    done = merged_runs(spark, store)
+    applied = 0
+    for run_at in runs:
+        key = _run_key(run_at)
+        if key in done:
+            continue
+        if max_runs is not None and applied >= max_runs:
+            break
+        merge_run(spark, store, mined.where(F.col("run_at") == F.lit(run_at)), key)
+        applied += 1
+    return read_published(spark, f"{store}/table")
+
+
+def upsert_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving table built by merging the mining runs one at a time into a fresh store."""
+    from curbside.session import fresh_work_dir
+    mined = Workload(spark, data_dir).tables.mined_hotspots()
+    return upsert(spark, mined, fresh_work_dir(spark, "upsert"))

@@ -33,6 +33,13 @@ TRIP_COLUMNS = [f.name for f in TRIP_SCHEMA.fields]
 # Columns added by enrichment, in output order.
 DERIVED_COLUMNS = ["inside", "trip_time", "weekday", "hour", "score"]
 CLEAN_COLUMNS = TRIP_COLUMNS + DERIVED_COLUMNS
+CLEAN_SCHEMA = T.StructType(list(TRIP_SCHEMA.fields) + [
+    T.StructField("inside", T.BooleanType()),
+    T.StructField("trip_time", T.DoubleType()),
+    T.StructField("weekday", T.IntegerType()),
+    T.StructField("hour", T.IntegerType()),
+    T.StructField("score", T.DoubleType()),
+])
 
 REGION_SHAPES_SCHEMA = T.StructType([
     T.StructField("region_code", T.IntegerType()),
