@@ -28,13 +28,13 @@ edges AS (
            pts[i % len(pts) + 1][1] AS x2, pts[i % len(pts) + 1][2] AS y2
     FROM idx
 ),
-trips AS (
+trips AS MATERIALIZED (
     SELECT row_number() OVER () AS rid, * FROM taxi_trips
 ),
 pts AS (
     SELECT rid,
-           CASE WHEN isnan(pickup_longitude) THEN NULL ELSE pickup_longitude END AS x,
-           CASE WHEN isnan(pickup_latitude) THEN NULL ELSE pickup_latitude END AS y
+           CASE WHEN (CAST(pickup_longitude AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE pickup_longitude END AS x,
+           CASE WHEN (CAST(pickup_latitude AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE pickup_latitude END AS y
     FROM trips
 ),
 ring_status AS (
@@ -75,6 +75,6 @@ enriched AS (
     FROM trips t LEFT JOIN region_lists r ON r.rid = t.rid
 )
 SELECT * EXCLUDE (weekday, hour), CAST(weekday AS INTEGER) AS weekday, CAST(hour AS INTEGER) AS hour,
-       (422.52 * trip_time + 2728.12 * (CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END)
+       (422.52 * trip_time + 2728.12 * (CASE WHEN (CAST(trip_distance AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE trip_distance END)
         + 171616.23 * passenger_count) / 100000 AS score
 FROM enriched
