@@ -152,3 +152,107 @@ def hashed_starts(points: DataFrame, group_cols: list[str], k: int, seed: int,
     for r in top.orderBy(*group_cols, "rn").collect():
         starts.setdefault(tuple(r[c] for c in group_cols), []).append((r["x"], r["y"]))
     return {g: np.asarray(v, dtype=float) for g, v in starts.items()}
+
+
+def lloyd_one(xy: np.ndarray, start: np.ndarray, max_moves: int = 20):
+    """All Lloyd rounds for one group held in memory, with the rules of ``lloyd``.
+
+    Returns (centres, counts, costs, moves).
+    """
+    c = np.asarray(start, dtype=float).copy()
+    prev = None
+    moves = 0
+
+    def assign(centres):
+        dx = xy[:, 0:1] - centres[None, :, 0]
+        dy = xy[:, 1:2] - centres[None, :, 1]
+        d2 = dx * dx + dy * dy
+        a = d2.argmin(axis=1)
+        return a, d2[np.arange(len(xy)), a]
+
+    while True:
+        a, d2 = assign(c)
+        k = len(c)
+        n = np.bincount(a, minlength=k).astype(float)
+        cost = np.bincount(a, weights=d2, minlength=k)
+        converged = prev is not None and (assign(prev)[0] == a).all()
+        if converged or moves >= max_moves or n.sum() == 0:
+            return c, n, cost, moves
+        sx = np.bincount(a, weights=xy[:, 0], minlength=k)
+        sy = np.bincount(a, weights=xy[:, 1], minlength=k)
+        moved = c.copy()
+        has = n > 0
+        moved[has, 0] = sx[has] / n[has]
+        moved[has, 1] = sy[has] / n[has]
+        prev, c = c, moved
+        moves += 1
+
+
+# Groups with at most this many rows run all rounds inside one task.
+DEFAULT_MAX_LOCAL_ROWS = 2_000_000
+
+
+def fit_kmeans(points: DataFrame, group_cols: list[str], start: dict, max_moves: int = 20,
+               x: str = "x", y: str = "y", max_local_rows: int = DEFAULT_MAX_LOCAL_ROWS) -> KMeansResult:
+    """Lloyd per group: bounded groups whole in one task each, larger groups with
+    distributed rounds (``lloyd``). Both follow the same rules."""
+    import pandas as pd
+
+    from curbside.session import ship_package
+
+    spark = points.sparkSession
+    ship_package(spark)
+    pts = points.select(*group_cols, F.col(x).alias("x"), F.col(y).alias("y"))
+    sizes = {tuple(r[c] for c in group_cols): r["n"]
+             for r in pts.groupBy(*group_cols).agg(F.count("*").alias("n")).collect()}
+    small = {g: c for g, c in start.items() if 0 < sizes.get(g, 0) <= max_local_rows}
+    large = {g: c for g, c in start.items() if sizes.get(g, 0) > max_local_rows}
+    result = KMeansResult({}, {}, {}, {})
+    for g, c in start.items():
+        if sizes.get(g, 0) == 0:
+            result.centres[g] = np.asarray(c, dtype=float)
+            result.counts[g] = np.zeros(len(c))
+            result.costs[g] = np.zeros(len(c))
+            result.iterations[g] = 0
+    if small:
+        bc = spark.sparkContext.broadcast(small)
+        key_fields = [pts.schema[c] for c in group_cols]
+        schema = T.StructType(key_fields + [
+            T.StructField("cluster", T.IntegerType()), T.StructField("cx", T.DoubleType()),
+            T.StructField("cy", T.DoubleType()), T.StructField("n", T.LongType()),
+            T.StructField("cost", T.DoubleType()), T.StructField("moves", T.IntegerType())])
+
+        def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+            g = tuple(pdf[c].iloc[0].item() if hasattr(pdf[c].iloc[0], "item") else pdf[c].iloc[0]
+                      for c in group_cols)
+            xy = pdf.sort_values(["x", "y"])[["x", "y"]].to_numpy(dtype=float)
+            c, n, cost, moves = lloyd_one(xy, bc.value[g], max_moves)
+            out = {col: [g[i]] * len(c) for i, col in enumerate(group_cols)}
+            out.update({"cluster": np.arange(len(c), dtype=np.int32), "cx": c[:, 0], "cy": c[:, 1],
+                        "n": n.astype(np.int64), "cost": cost, "moves": np.full(len(c), moves, dtype=np.int32)})
+            return pd.DataFrame(out)
+
+        try:
+            keys = [F.col(c).isin([g[i] for g in small]) for i, c in enumerate(group_cols)]
+            cond = keys[0]
+            for k in keys[1:]:
+                cond = cond & k
+            rows = pts.where(cond).groupBy(*group_cols).applyInPandas(fit, schema).collect()
+        finally:
+            bc.unpersist()
+        by_g: dict = {}
+        for r in rows:
+            by_g.setdefault(tuple(r[c] for c in group_cols), []).append(r)
+        for g, rs in by_g.items():
+            if g not in small:
+                continue
+            rs.sort(key=lambda r: r["cluster"])
+            result.centres[g] = np.array([[r["cx"], r["cy"]] for r in rs])
+            result.counts[g] = np.array([r["n"] for r in rs], dtype=float)
+            result.costs[g] = np.array([r["cost"] for r in rs])
+            result.iterations[g] = rs[0]["moves"]
+    if large:
+        big = lloyd(pts, group_cols, large, max_moves)
+        for attr in ("centres", "counts", "costs", "iterations"):
+            getattr(result, attr).update(getattr(big, attr))
+    return result

@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from curbside.functions.temporal import band_label, hour_band
 from curbside.operators.hulls import convex_hulls
-from curbside.operators.kmeans import hashed_starts, lloyd, nearest_fixed
-from curbside.operators.mixture import PARAMS_SCHEMA, MixtureParams, em, label_points, params_rows
+from curbside.operators.kmeans import fit_kmeans, hashed_starts, nearest_fixed, nearest_of
+from curbside.operators.mixture import PARAMS_SCHEMA, MixtureParams, fit_mixtures, label_points, params_rows
 from curbside.operators.sampling import sample_rows
 from curbside.plans.context import Workload
 
@@ -126,7 +126,7 @@ def band_kmeans_fixed_start(spark: SparkSession, data_dir: str, centres=DEFAULT_
     pts = _band_points(Workload(spark, data_dir).clean())
     bands = [r["band"] for r in pts.select("band").distinct().collect()]
     start = {(b,): np.asarray(centres, dtype=float) for b in bands}
-    return _kmeans_frame(spark, lloyd(pts, ["band"], start, max_moves), "band")
+    return _kmeans_frame(spark, fit_kmeans(pts, ["band"], start, max_moves), "band")
 
 
 def fit_band_kmeans(spark: SparkSession, data_dir: str, k: int = 30, fraction: float = BAND_SAMPLE_FRACTION,
@@ -136,7 +136,7 @@ def fit_band_kmeans(spark: SparkSession, data_dir: str, k: int = 30, fraction: f
     sample = sample_rows(w.trips, fraction, seed)
     pts = _band_points(w.clean_of(sample))
     start = hashed_starts(pts, ["band"], k, seed)
-    return _kmeans_frame(spark, lloyd(pts, ["band"], start, max_moves), "band")
+    return _kmeans_frame(spark, fit_kmeans(pts, ["band"], start, max_moves), "band")
 
 
 def band_segments(spark: SparkSession, data_dir: str, k: int = 30, fraction: float = BAND_SAMPLE_FRACTION,
@@ -151,14 +151,13 @@ def band_segments(spark: SparkSession, data_dir: str, k: int = 30, fraction: flo
         "trip_id", hour_band("hour").alias("band"),
         F.col("pickup_longitude").alias("x"), F.col("pickup_latitude").alias("y"))
     start = hashed_starts(clean, ["band"], k, seed)
-    result = lloyd(clean, ["band"], start, max_moves)
+    result = fit_kmeans(clean, ["band"], start, max_moves)
     model = _kmeans_frame(spark, result, "band")
     band_cost = model.groupBy("band").agg(F.sum("cost").alias("band_cost"))
     packed = model.groupBy("band").agg(
         F.sort_array(F.collect_list(F.struct("cluster", F.col("lng").alias("cx"), F.col("lat").alias("cy"))))
         .alias("c"))
     centres = F.transform("c", lambda e: F.struct(e["cx"].alias("cx"), e["cy"].alias("cy")))
-    from curbside.operators.kmeans import nearest_of
     labelled = (clean.join(F.broadcast(packed.join(band_cost, "band")), "band")
                 .withColumn("near", nearest_of(centres, F.col("x"), F.col("y"))))
     c = F.col("c")[F.col("near.cluster")]
@@ -181,7 +180,7 @@ def slot_mixture_fixed_start(spark: SparkSession, data_dir: str, centres=DEFAULT
     base = MixtureParams(np.full(k, 1.0 / k), np.asarray(centres, dtype=float),
                          np.tile(np.eye(2) * FIXED_START_VARIANCE, (k, 1, 1)))
     start = {g: MixtureParams(base.weight.copy(), base.mean.copy(), base.cov.copy()) for g in slots}
-    fit = em(pts, start, max_rounds=rounds, tol=None)
+    fit = fit_mixtures(pts, start, max_rounds=rounds, tol=None)
     params = spark.createDataFrame(params_rows(fit), PARAMS_SCHEMA)
     return params.select(
         (F.col("gid") / 24).cast("int").alias("weekday"), (F.col("gid") % 24).cast("int").alias("hour"),
@@ -208,7 +207,7 @@ def fit_group_mixtures(points: DataFrame, k: int, seed: int, max_rounds: int = 1
         kk = len(means)
         var = np.array([max(info["vx"] or 0.0, 1e-10), max(info["vy"] or 0.0, 1e-10)])
         start[int(g)] = MixtureParams(np.full(kk, 1.0 / kk), means, np.tile(np.diag(var), (kk, 1, 1)))
-    fit = em(points, start, max_rounds=max_rounds, tol=tol)
+    fit = fit_mixtures(points, start, max_rounds=max_rounds, tol=tol)
     return fit, spark.createDataFrame(params_rows(fit), PARAMS_SCHEMA)
 
 
@@ -315,7 +314,7 @@ def mixture_sweep(spark: SparkSession, data_dir: str, sizes=SWEEP_SIZES, ks=SWEE
             var = np.array([max(info["vx"] or 0.0, 1e-10), max(info["vy"] or 0.0, 1e-10)])
             m = len(means)
             start[gid] = MixtureParams(np.full(m, 1.0 / m), means, np.tile(np.diag(var), (m, 1, 1)))
-        fit = em(pts, start, max_rounds=max_rounds, tol=tol)
+        fit = fit_mixtures(pts, start, max_rounds=max_rounds, tol=tol)
         labelled = label_points(pts, fit.params, ["gid"])
         used = labelled.groupBy("gid").agg(F.countDistinct("cluster").alias("clusters_used"))
     finally:

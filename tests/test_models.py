@@ -132,3 +132,24 @@ def test_sample_is_partition_independent_and_near_fraction(spark):
     assert sorted(a) == sorted(b)
     n, f = 20000, 0.05
     assert abs(len(a) - f * n) <= 4 * (n * f * (1 - f)) ** 0.5
+
+
+def test_local_and_distributed_fits_agree(spark):
+    from curbside.operators.kmeans import fit_kmeans
+    from curbside.operators.mixture import fit_mixtures
+
+    rows = _points(seed=9, n=180)
+    df = spark.createDataFrame(rows, "gid long, x double, y double").repartition(4)
+    start_c = np.array([(-74.01, 40.69), (-73.95, 40.75), (-73.85, 40.71)])
+    a = fit_kmeans(df, ["gid"], {(0,): start_c, (1,): start_c})
+    b = fit_kmeans(df, ["gid"], {(0,): start_c, (1,): start_c}, max_local_rows=0)
+    for g in [(0,), (1,)]:
+        np.testing.assert_allclose(a.centres[g], b.centres[g], rtol=0, atol=1e-12)
+        assert list(a.counts[g]) == list(b.counts[g]) and a.iterations[g] == b.iterations[g]
+    start = {g: MixtureParams(np.full(3, 1 / 3), start_c.copy(), np.tile(np.eye(2) * 1e-4, (3, 1, 1))) for g in (0, 1)}
+    fa = fit_mixtures(df, start, max_rounds=8, tol=0.01)
+    fb = fit_mixtures(df, start, max_rounds=8, tol=0.01, max_local_rows=0)
+    for g in (0, 1):
+        np.testing.assert_allclose(fa.params[g].mean, fb.params[g].mean, rtol=1e-9)
+        assert fa.iterations[g] == fb.iterations[g]
+        assert fa.log_likelihood[g] == pytest.approx(fb.log_likelihood[g], rel=1e-9)
