@@ -25,10 +25,11 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 class Workload:
-    def __init__(self, spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT_CONFIG):
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, config: CleaningConfig = DEFAULT_CONFIG,
+                 paths: dict | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.tables = Tables(spark, data_dir)
+        self.tables = Tables(spark, data_dir, paths)
         self.config = config
 
     @cached_property

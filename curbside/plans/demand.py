@@ -38,8 +38,8 @@ def slot_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _slot_grid(spark: SparkSession) -> DataFrame:
     """All 168 (weekday, hour) pairs: a fixed-size frame."""
-    return (spark.range(7).select(F.col("id").cast("int").alias("weekday"))
-            .crossJoin(spark.range(24).select(F.col("id").cast("int").alias("hour"))))
+    return spark.range(7 * 24).select((F.col("id") / 24).cast("int").alias("weekday"),
+                                      (F.col("id") % 24).cast("int").alias("hour"))
 
 
 def _filled_profiles(spark: SparkSession, trips: DataFrame) -> DataFrame:

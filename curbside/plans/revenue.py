@@ -122,9 +122,9 @@ def revenue_fitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
         "trip_id", "feature", "x", "y", (F.col("slope") * F.col("x") + F.col("intercept")).alias("fitted"))
 
 
-def run_revenue_study(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+def run_revenue_study(spark: SparkSession, w: Workload, output: str) -> DataFrame:
     """Write fits, binned revenue, correlation matrix and captions under ``output``."""
-    clean = Workload(spark, data_dir).clean().persist()
+    clean = w.clean().persist()
     try:
         study = study_frame(clean)
         study.write.mode("overwrite").parquet(f"{output}/fits")

@@ -67,13 +67,18 @@ def read_mined_hotspots(spark: SparkSession, path: str) -> DataFrame:
 
 
 class Tables:
-    """The four inputs of a data folder holding ``<name>.parquet`` files."""
+    """The four inputs: ``<name>.parquet`` files of a data folder, or explicit paths."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, paths: dict | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.paths = dict(paths or {})
 
     def path(self, name: str) -> str:
+        if name in self.paths:
+            return self.paths[name]
+        if self.data_dir is None:
+            raise ValueError(f"no path given for table {name!r}")
         return table_path(self.data_dir, name)
 
     def trips(self) -> DataFrame:
