@@ -237,7 +237,11 @@ def fit_kmeans(points: DataFrame, group_cols: list[str], start: dict, max_moves:
             cond = keys[0]
             for k in keys[1:]:
                 cond = cond & k
-            rows = pts.where(cond).groupBy(*group_cols).applyInPandas(fit, schema).collect()
+            # One partition per group (up to a few per core): adaptive execution
+            # would otherwise coalesce these small inputs into one task.
+            parts = max(1, min(len(small), 4 * spark.sparkContext.defaultParallelism))
+            rows = (pts.where(cond).repartition(parts, *group_cols)
+                    .groupBy(*group_cols).applyInPandas(fit, schema).collect())
         finally:
             bc.unpersist()
         by_g: dict = {}
