@@ -8,7 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbside.operators.cleaning import DEFAULT_CONFIG, CleaningConfig, clean, enrich
 from curbside.operators.containment import RegionIndex
-from curbside.sources.tables import Tables
+from curbside.sources.tables import Tables, read_region_shapes
+
+
+_REGION_INDEXES: dict = {}
+
+
+def region_index(spark: SparkSession, path: str) -> RegionIndex:
+    """The region index of ``path``, built once per application.
+
+    Region outlines are a small, fixed table read by nearly every job; its
+    cached index (strip and cell tables) is reused instead of rebuilt.
+    """
+    import os
+    stamp = os.path.getmtime(path) if os.path.exists(path) else None
+    key = (spark.sparkContext.applicationId, path, stamp)
+    if key not in _REGION_INDEXES:
+        _REGION_INDEXES[key] = RegionIndex(read_region_shapes(spark, path))
+    return _REGION_INDEXES[key]
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -38,7 +55,7 @@ class Workload:
 
     @cached_property
     def regions(self) -> RegionIndex:
-        return RegionIndex(self.tables.region_shapes())
+        return region_index(self.spark, self.tables.path("region_shapes"))
 
     def enriched(self, keep_region_codes: bool = False) -> DataFrame:
         return enrich(self.trips, self.regions, self.config, keep_region_codes)

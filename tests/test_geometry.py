@@ -80,9 +80,10 @@ SHAPES = [
     (None, 1.0, []),            # missing position
     (float("nan"), 1.0, []),    # NaN position
 ])
-def test_region_containment(spark, lng, lat, codes):
+@pytest.mark.parametrize("cell_deg", [None, 0.5])
+def test_region_containment(spark, lng, lat, codes, cell_deg):
     shapes = spark.createDataFrame(SHAPES, "region_code int, region_name string, geojson string")
-    index = RegionIndex(shapes, strip_deg=1.0)
+    index = RegionIndex(shapes, strip_deg=1.0, cell_deg=cell_deg)
     pts = spark.createDataFrame([(lng, lat)], "x double, y double")
     got = index.locate(pts, "x", "y").first()["region_codes"]
     assert got == codes
