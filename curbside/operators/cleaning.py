@@ -88,10 +88,30 @@ def rule_columns(config: CleaningConfig = DEFAULT_CONFIG) -> dict[str, Column]:
     return {name: F.coalesce(expr, F.lit(False)) for name, expr in exprs.items()}
 
 
+def rule_predicates(config: CleaningConfig = DEFAULT_CONFIG) -> dict[str, Column]:
+    """Each rule as a plain predicate (null when an input is null).
+
+    In a filter, null drops the row just as false does, and plain
+    comparisons on input columns can be pushed into the Parquet scan.
+    """
+    dist = F.col("trip_distance")
+    amount = F.col("total_amount")
+    return {
+        "inside": F.col("inside"),
+        "has_passengers": F.col("passenger_count") > 0,
+        "min_distance": (dist > 0) & ~F.isnan(dist),
+        "max_distance": (dist < F.lit(config.max_miles)) & ~F.isnan(dist),
+        "positive_amount": (amount > 0) & ~F.isnan(amount),
+        "time_order": F.col("tpep_pickup_datetime") < F.col("tpep_dropoff_datetime"),
+        "max_duration": (F.col("trip_time") < F.lit(config.max_minutes)) & ~F.isnan("trip_time"),
+    }
+
+
 def passes_all(config: CleaningConfig = DEFAULT_CONFIG) -> Column:
-    rules = rule_columns(config)
-    cond = F.lit(True)
-    for name in RULES:
+    """Conjunction of the seven rules, for use in a filter."""
+    rules = rule_predicates(config)
+    cond = rules[RULES[0]]
+    for name in RULES[1:]:
         cond = cond & rules[name]
     return cond
 
