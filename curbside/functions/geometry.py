@@ -209,3 +209,29 @@ def ring_bounds(ring) -> list[Column]:
         F.array_max(F.transform(r, lambda p: p["lng"])).alias("max_lng"),
         F.array_max(F.transform(r, lambda p: p["lat"])).alias("max_lat"),
     ]
+
+
+# Spatial reference of every coordinate: WGS 84 longitude and latitude.
+SRID = 4326
+
+
+def point(lng, lat) -> Column:
+    """A point struct<lng, lat>."""
+    return F.struct(col(lng).alias("lng"), col(lat).alias("lat"))
+
+
+def point_wkt(p) -> Column:
+    """'SRID=4326;POINT(lng lat)' with doubles in shortest form."""
+    p = col(p)
+    return F.concat(F.lit(f"SRID={SRID};POINT("), p["lng"].cast("string"), F.lit(" "),
+                    p["lat"].cast("string"), F.lit(")"))
+
+
+def point_from_wkt(text) -> Column:
+    """Parse '[SRID=n;]POINT(lng lat)' back into struct<lng, lat> (null when malformed)."""
+    pattern = r"^\s*(?:SRID=\d+;)?\s*POINT\s*\(\s*(\S+)\s+(\S+)\s*\)\s*$"
+    t = col(text)
+    ok = t.rlike(pattern)
+    lng = F.regexp_extract(t, pattern, 1).try_cast("double")
+    lat = F.regexp_extract(t, pattern, 2).try_cast("double")
+    return F.when(ok, F.struct(lng.alias("lng"), lat.alias("lat")))

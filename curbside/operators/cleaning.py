@@ -44,7 +44,15 @@ STAGES = ["input"] + RULES
 
 @dataclass(frozen=True)
 class CleaningConfig:
+    """Cleaning parameters.
+
+    ``region_mode`` "any" keeps pickups inside some region; "all" requires
+    every region to contain the pickup (the literal reading of the original
+    rule, which keeps nothing when regions do not overlap).
+    """
+
     wrap_days: bool = False
+    region_mode: str = "any"
     max_miles: float = 100.0
     max_minutes: float = 180.0
     weights: ScoreWeights = DEFAULT_WEIGHTS
@@ -59,9 +67,15 @@ def enrich(trips: DataFrame, regions: RegionIndex, config: CleaningConfig = DEFA
     cols = trips.columns
     located = regions.locate(trips, "pickup_longitude", "pickup_latitude", "_region_codes")
     minutes = trip_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime", config.wrap_days)
+    if config.region_mode == "any":
+        inside = F.size("_region_codes") > 0
+    elif config.region_mode == "all":
+        inside = (F.size("_region_codes") == F.lit(regions.region_count)) & (F.size("_region_codes") > 0)
+    else:
+        raise ValueError("region_mode must be 'any' or 'all'")
     out = located.select(
         *cols,
-        (F.size("_region_codes") > 0).alias("inside"),
+        inside.alias("inside"),
         minutes.alias("trip_time"),
         pickup_weekday("tpep_pickup_datetime").alias("weekday"),
         pickup_hour("tpep_pickup_datetime").alias("hour"),

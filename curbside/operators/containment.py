@@ -57,6 +57,13 @@ class RegionIndex:
                 cells, self.cell_deg = built
                 self.cells = broadcast_if_small(cells.persist(), max_broadcast_rows)
 
+    @property
+    def region_count(self) -> int:
+        """Number of regions (a count over the small region table)."""
+        if not hasattr(self, "_region_count"):
+            self._region_count = self.regions.select("region_code").distinct().count()
+        return self._region_count
+
     def strip_of(self, lat: Column) -> Column:
         return F.floor(lat / F.lit(self.strip_deg))
 

@@ -121,3 +121,28 @@ def test_grouped_hulls_match_single_pass(spark):
         for i in range(len(hull)):
             a, b = hull[i], hull[(i + 1) % len(hull)]
             assert all((b[0] - a[0]) * (p[1] - a[1]) - (b[1] - a[1]) * (p[0] - a[0]) >= 0 for p in ints)
+
+
+def test_point_text_round_trip(spark):
+    from curbside.functions.geometry import point, point_from_wkt, point_wkt
+
+    df = spark.createDataFrame([(-73.989774, 40.752336), (0.1, -0.2)], "x double, y double")
+    rows = df.select(point_wkt(point("x", "y")).alias("t")).select(
+        "t", point_from_wkt("t").alias("p")).collect()
+    assert rows[0]["t"] == "SRID=4326;POINT(-73.989774 40.752336)"
+    assert [(r["p"]["lng"], r["p"]["lat"]) for r in rows] == [(-73.989774, 40.752336), (0.1, -0.2)]
+    bad = spark.createDataFrame([("POINT(1)",)], "t string").select(point_from_wkt("t").alias("p")).first()
+    assert bad["p"] is None
+
+
+def test_all_regions_mode_keeps_only_overlaps(spark):
+    from curbside.operators.cleaning import CleaningConfig, enrich
+
+    shapes = spark.createDataFrame(SHAPES[:2], "region_code int, region_name string, geojson string")
+    index = RegionIndex(shapes, strip_deg=1.0, cell_deg=None)
+    trips = spark.createDataFrame([(10.0, 5.0), (1.0, 1.0)], "pickup_longitude double, pickup_latitude double")
+    for col in ["tpep_pickup_datetime", "tpep_dropoff_datetime"]:
+        trips = trips.withColumn(col, F.lit("2016-01-04 08:00:00").cast("timestamp_ntz"))
+    trips = trips.withColumn("trip_distance", F.lit(1.0)).withColumn("passenger_count", F.lit(1))
+    got = [r["inside"] for r in enrich(trips, index, CleaningConfig(region_mode="all")).collect()]
+    assert got == [True, False]

@@ -82,3 +82,20 @@ def test_ranking_keeps_ten_best_scores_in_range(spark):
     assert "".join(r["letter"] for r in got) == "ABCDEFGHIJ"
     assert all(r["distance_m"] <= 8046.72 for r in got)
     assert got[0]["directions_url"].startswith("https://maps.example/dir/?api=1&origin=40.75,-73.99&destination=")
+
+
+def test_grid_pairing_loses_no_candidate(spark, odd_dir):
+    """Every pair found by joining each request with all hotspots of its slot
+    (no spatial pruning) and filtering by distance is also found by the grid join."""
+    from curbside.functions.geometry import edges_from_ring, ring_distance_m
+    from curbside.plans.context import Workload
+
+    w = Workload(spark, odd_dir)
+    valid = prepare(w.tables.requests()).where("valid")
+    pub = published_frame(w.tables.mined_hotspots())
+    fast = {(r["request_id"], r["id"]) for r in candidates(valid, pub).collect()}
+    brute = (valid.join(pub, ["weekday", "hour"])
+             .withColumn("d", ring_distance_m(edges_from_ring("ring"), F.col("lng"), F.col("lat")))
+             .where(F.col("d") <= 5 * 1609.344))
+    slow = {(r["request_id"], r["id"]) for r in brute.collect()}
+    assert fast == slow and len(slow) > 0
