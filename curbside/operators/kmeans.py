@@ -76,7 +76,12 @@ def lloyd(points: DataFrame, group_cols: list[str], start: dict, max_moves: int
     """
     spark = points.sparkSession
     group_types = [points.schema[c].dataType for c in group_cols]
-    pts = points.select(*group_cols, F.col(x).alias("x"), F.col(y).alias("y")).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = points.select(*group_cols, F.col(x).alias("x"), F.col(y).alias("y"))
+    cores = spark.sparkContext.defaultParallelism
+    if pts.rdd.getNumPartitions() < cores:
+        # Every round is a pass over these rows: spread a narrow input over the cores first.
+        pts = pts.repartition(cores)
+    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     current = {g: np.asarray(c, dtype=float) for g, c in start.items()}
     previous: dict = {}
     moves = {g: 0 for g in current}
