@@ -85,8 +85,11 @@ def publish_to(spark: SparkSession, mined: DataFrame, table_path: str, quarantin
 
 
 def publish_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving table built from the mined hotspot file."""
-    return published_frame(Workload(spark, data_dir).tables.mined_hotspots())
+    """Publish the mined hotspot file into a fresh serving table and read it back."""
+    from curbside.session import fresh_work_dir
+    work = fresh_work_dir(spark, "publish")
+    return publish_to(spark, Workload(spark, data_dir).tables.mined_hotspots(), f"{work}/table",
+                      f"{work}/quarantine")
 
 
 def top_slot_hotspots(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
