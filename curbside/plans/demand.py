@@ -212,3 +212,24 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
             bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
     return (trips.groupBy(month_label("tpep_pickup_datetime").alias("month"), bucket.alias("bucket"))
             .agg(F.count("*").alias("rows")).orderBy("month", "bucket"))
+
+
+def region_weekday_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service region and weekday: the 24 hourly counts of valid pickups.
+
+    One row per (region, weekday) with at least one clean pickup; counts[h]
+    is the pickups of hour h (0 when none), total their sum. Lets the daily
+    demand pattern of each region be compared with the others.
+    """
+    clean = Workload(spark, data_dir).clean(keep_region_codes=True)
+    per_hour = (clean.select(F.explode("region_codes").alias("region_code"), "weekday", "hour")
+                .groupBy("region_code", "weekday", "hour").agg(F.count("*").alias("n")))
+    # At most 24 entries per (region, weekday).
+    grouped = per_hour.groupBy("region_code", "weekday").agg(F.collect_list(F.struct("hour", "n")).alias("s"))
+    counts = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.coalesce(
+        F.aggregate(F.filter("s", lambda e: e["hour"] == h), F.lit(0).cast("bigint"),
+                    lambda acc, e: acc + e["n"]), F.lit(0).cast("bigint")))
+    return grouped.select(
+        "region_code", "weekday", weekday_name("weekday").alias("weekday_name"), counts.alias("counts"),
+        F.aggregate("s", F.lit(0).cast("bigint"), lambda acc, e: acc + e["n"]).alias("total"),
+    ).orderBy("region_code", "weekday")

@@ -129,8 +129,8 @@ def grid_cells(min_x, min_y, max_x, max_y, cell_deg: float) -> F.Column:
     return F.flatten(F.transform(xs, lambda x: F.transform(ys, lambda y: F.struct(x.alias("cx"), y.alias("cy")))))
 
 
-def hotspot_coverage(published: DataFrame, clean: DataFrame, cell_deg: float = COVERAGE_CELL_DEG) -> DataFrame:
-    """Clean trips of the same slot inside or on each hotspot ring.
+def _trips_inside(published: DataFrame, clean: DataFrame, cell_deg: float = COVERAGE_CELL_DEG) -> DataFrame:
+    """(hotspot id, trip) pairs: clean trips of the hotspot's slot inside or on its ring.
 
     Hotspots are replicated to the grid cells their bounds touch and trips
     keyed by their one cell, so the join is an equi-join on (weekday, hour,
@@ -144,14 +144,19 @@ def hotspot_coverage(published: DataFrame, clean: DataFrame, cell_deg: float = C
                              cell_deg)).alias("cell"),
     ).select("*", F.col("cell.cx").alias("cx"), F.col("cell.cy").alias("cy")).drop("cell")
     c = F.lit(cell_deg)
-    trips = clean.select("weekday", "hour", "score", F.col("pickup_longitude").alias("x"),
+    trips = clean.select("weekday", "hour", "score", "total_amount", F.col("pickup_longitude").alias("x"),
                          F.col("pickup_latitude").alias("y"),
                          F.floor(F.col("pickup_longitude") / c).alias("cx"),
                          F.floor(F.col("pickup_latitude") / c).alias("cy"))
-    pairs = trips.join(cells, ["weekday", "hour", "cx", "cy"]).where(
+    return trips.join(cells, ["weekday", "hour", "cx", "cy"]).where(
         F.col("x").between(F.col("min_lng"), F.col("max_lng"))
         & F.col("y").between(F.col("min_lat"), F.col("max_lat"))
         & in_or_on_ring(F.col("edges"), F.col("x"), F.col("y")))
+
+
+def hotspot_coverage(published: DataFrame, clean: DataFrame, cell_deg: float = COVERAGE_CELL_DEG) -> DataFrame:
+    """Clean trips of the same slot inside or on each hotspot ring, and their summed score."""
+    pairs = _trips_inside(published, clean, cell_deg)
     sums = pairs.groupBy("id").agg(F.count("*").alias("trips_inside"), F.sum("score").alias("score_inside"))
     return published.select("id", "weekday", "hour").join(sums, "id", "left").select(
         "id", "weekday", "hour",
@@ -278,3 +283,32 @@ def upsert_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     from curbside.session import fresh_work_dir
     mined = Workload(spark, data_dir).tables.mined_hotspots()
     return upsert(spark, mined, fresh_work_dir(spark, "upsert"))
+
+
+def hotspot_revenue_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do published hotspots capture more valuable pickups than their slot?
+
+    Per published hotspot: clean trips of its slot starting inside or on the
+    ring, their mean total amount and mean score, the same means over all
+    clean trips of the slot, and lift = inside mean amount / slot mean amount
+    (null when no trip starts inside).
+    """
+    w = Workload(spark, data_dir)
+    clean = w.clean()
+    published = published_frame(w.tables.mined_hotspots())
+    inside = _trips_inside(published, clean)
+    sums = inside.groupBy("id").agg(F.count("*").alias("trips_inside"), F.sum("total_amount").alias("amt"),
+                                    F.sum("score").alias("sc"))
+    slot = clean.groupBy("weekday", "hour").agg(F.avg("total_amount").alias("slot_mean_amount"),
+                                                F.avg("score").alias("slot_mean_score"))
+    out = (published.select("id", "weekday", "hour").join(sums, "id", "left")
+           .join(slot, ["weekday", "hour"], "left"))
+    n = F.coalesce(F.col("trips_inside"), F.lit(0))
+    mean_amt = F.try_divide(F.col("amt"), F.col("trips_inside"))
+    return out.select(
+        "id", "weekday", "hour", n.cast("bigint").alias("trips_inside"),
+        mean_amt.alias("mean_amount_inside"),
+        F.try_divide(F.col("sc"), F.col("trips_inside")).alias("mean_score_inside"),
+        "slot_mean_amount", "slot_mean_score",
+        F.try_divide(mean_amt, F.col("slot_mean_amount")).alias("lift"),
+    )

@@ -44,3 +44,30 @@ def test_violations_and_rejections_add_up(spark, odd_dir):
     total = cleaning.enrich_trips(spark, odd_dir).count()
     rejected = cleaning.quarantine_rejected_trips(spark, odd_dir).count()
     assert rejected + cleaning.clean_trips(spark, odd_dir).count() == total
+
+
+def test_region_profiles_add_up_to_region_slot_demand(spark, odd_dir):
+    from curbside.plans import demand
+
+    prof = {(r["region_code"], r["weekday"]): r for r in demand.region_weekday_profiles(spark, odd_dir).collect()}
+    slots = demand.region_slot_demand(spark, odd_dir).collect()
+    expect = {}
+    for r in slots:
+        expect.setdefault((r["region_code"], r["weekday"]), [0] * 24)[r["hour"]] = r["trips"]
+    assert {k: list(v["counts"]) for k, v in prof.items()} == expect
+    assert all(v["total"] == sum(v["counts"]) for v in prof.values())
+
+
+def test_revenue_lift_agrees_with_coverage(spark, odd_dir):
+    from curbside.plans import serving
+
+    lift = {r["id"]: r for r in serving.hotspot_revenue_lift(spark, odd_dir).collect()}
+    cover = {r["id"]: r for r in serving.hotspot_trip_coverage(spark, odd_dir).collect()}
+    assert lift.keys() == cover.keys()
+    for i, r in lift.items():
+        assert r["trips_inside"] == cover[i]["trips_inside"]
+        if r["trips_inside"]:
+            assert abs(r["mean_score_inside"] * r["trips_inside"] - cover[i]["score_inside"]) < 1e-6
+            assert r["lift"] == r["mean_amount_inside"] / r["slot_mean_amount"]
+        else:
+            assert r["lift"] is None
