@@ -297,28 +297,31 @@ def mixture_sweep(spark: SparkSession, data_dir: str, sizes=SWEEP_SIZES, ks=SWEE
     # At most max(sizes) rows, a bound set by the parameters.
     ranked = ordered.withColumn("rank", F.row_number().over(Window.orderBy("h", "trip_id")))
     grid = [(i * len(ks) + j, n, kk) for i, n in enumerate(sizes) for j, kk in enumerate(ks)]
-    grid_df = spark.createDataFrame(grid, "gid long, n long, k int")
-    pts = (ranked.join(F.broadcast(grid_df), F.col("rank") <= F.col("n"))
-           .select("gid", F.col("pickup_longitude").alias("x"), F.col("pickup_latitude").alias("y"), "n", "k"))
-    pts = pts.persist()
-    try:
-        starts_all = hashed_starts(pts, ["gid"], max(ks), seed)
-        sizes_rows = {int(r["gid"]): r for r in pts.groupBy("gid").agg(
-            F.count("*").alias("rows"), F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy")).collect()}
-        start = {}
-        for gid, n, kk in grid:
-            if (gid,) not in starts_all:
-                continue
-            means = starts_all[(gid,)][:kk]
-            info = sizes_rows[gid]
-            var = np.array([max(info["vx"] or 0.0, 1e-10), max(info["vy"] or 0.0, 1e-10)])
-            m = len(means)
-            start[gid] = MixtureParams(np.full(m, 1.0 / m), means, np.tile(np.diag(var), (m, 1, 1)))
-        fit = fit_mixtures(pts, start, max_rounds=max_rounds, tol=tol)
-        labelled = label_points(pts, fit.params, ["gid"])
-        used = labelled.groupBy("gid").agg(F.countDistinct("cluster").alias("clusters_used"))
-    finally:
-        pass
+    # Each trip joins every (n, k) fit whose first n trips include it.
+    cells = F.array(*[F.struct(F.lit(g).cast("bigint").alias("gid"), F.lit(n).cast("bigint").alias("n"))
+                      for g, n, _k in grid])
+    pts = ranked.select(
+        F.explode(F.filter(cells, lambda c: F.col("rank") <= c["n"])).alias("cell"),
+        F.col("pickup_longitude").alias("x"), F.col("pickup_latitude").alias("y"),
+    ).select(F.col("cell.gid").alias("gid"), "x", "y")
+    # The ranking above runs in one task (at most max(sizes) rows); spread its
+    # output so that the fits and the labelling use every core.
+    pts = pts.repartition(spark.sparkContext.defaultParallelism).persist()
+    starts_all = hashed_starts(pts, ["gid"], max(ks), seed)
+    sizes_rows = {int(r["gid"]): r for r in pts.groupBy("gid").agg(
+        F.count("*").alias("rows"), F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy")).collect()}
+    start = {}
+    for gid, n, kk in grid:
+        if (gid,) not in starts_all:
+            continue
+        means = starts_all[(gid,)][:kk]
+        info = sizes_rows[gid]
+        var = np.array([max(info["vx"] or 0.0, 1e-10), max(info["vy"] or 0.0, 1e-10)])
+        m = len(means)
+        start[gid] = MixtureParams(np.full(m, 1.0 / m), means, np.tile(np.diag(var), (m, 1, 1)))
+    fit = fit_mixtures(pts, start, max_rounds=max_rounds, tol=tol)
+    labelled = label_points(pts, fit.params, ["gid"])
+    used = labelled.groupBy("gid").agg(F.countDistinct("cluster").alias("clusters_used"))
     rows = [(gid, n, kk, fit.params[gid].k if gid in fit.params else 0, int(fit.n.get(gid, 0)),
              float(fit.log_likelihood.get(gid, 0.0)), int(fit.iterations.get(gid, 0)))
             for gid, n, kk in grid]

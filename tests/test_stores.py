@@ -71,3 +71,22 @@ def test_stream_clean_resumes_without_loss_or_duplicates(spark, small_dir):
     got = spark.read.parquet(f"{work}/sink")
     cols = ["trip_id", "received_at", "score"]
     assert _rows(got, cols) == _rows(w.clean(), cols)
+
+
+def test_csv_trips_read_with_fixed_schema(spark, small_dir):
+    from curbside.sources.tables import read_trips
+
+    parquet = read_trips(spark, f"{small_dir}/taxi_trips.parquet")
+    path = tempfile.mkdtemp(prefix="csv-") + "/trips"
+    parquet.write.option("header", True).csv(path)
+    back = read_trips(spark, path, fmt="csv")
+    assert back.schema == parquet.schema
+    cols = ["trip_id", "tpep_pickup_datetime", "passenger_count", "trip_distance", "total_amount"]
+    assert _rows(back.na.fill(-1.0, ["trip_distance"]), cols) == _rows(parquet.na.fill(-1.0, ["trip_distance"]), cols)
+    # Made-up malformed record: unreadable values become null.
+    bad = tempfile.mkdtemp(prefix="csv-bad-") + "/t.csv"
+    with open(bad, "w") as fh:
+        fh.write("trip_id,passenger_count,trip_distance,tpep_pickup_datetime\n7,two,1.5x,not a time\n")
+    row = read_trips(spark, bad, fmt="csv").first()
+    assert row["trip_id"] == 7 and row["passenger_count"] is None and row["trip_distance"] is None
+    assert row["tpep_pickup_datetime"] is None and row["received_at"] is None
