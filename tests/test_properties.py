@@ -71,3 +71,20 @@ def test_revenue_lift_agrees_with_coverage(spark, odd_dir):
             assert r["lift"] == r["mean_amount_inside"] / r["slot_mean_amount"]
         else:
             assert r["lift"] is None
+
+
+def test_coverage_grid_join_matches_slot_join(spark, odd_dir):
+    """Trips inside each hotspot: the grid-keyed join against a plain slot join."""
+    from curbside.functions.geometry import edges_from_ring, in_or_on_ring
+    from curbside.plans.context import Workload
+    from curbside.plans.serving import hotspot_coverage, published_frame
+
+    w = Workload(spark, odd_dir)
+    pub = published_frame(w.tables.mined_hotspots())
+    clean = w.clean()
+    fast = {r["id"]: r["trips_inside"] for r in hotspot_coverage(pub, clean).collect()}
+    brute = (clean.join(pub.select("id", "weekday", "hour", "ring"), ["weekday", "hour"])
+             .where(in_or_on_ring(edges_from_ring("ring"), F.col("pickup_longitude"), F.col("pickup_latitude")))
+             .groupBy("id").count().collect())
+    slow = {r["id"]: r["count"] for r in brute}
+    assert {i: n for i, n in fast.items() if n} == slow
