@@ -20,7 +20,10 @@ def test_incremental_ingest_equals_batch_across_restarts(spark, odd_dir):
     batch = ingest(spark, w.trips, w.regions, tempfile.mkdtemp(prefix="ingest-"))
     store = tempfile.mkdtemp(prefix="incremental-")
     incremental_ingest(spark, w.trips, w.regions, store, unit="month", max_batches=3)  # a planned stop
-    incremental_ingest(spark, w.trips, w.regions, store, unit="month", max_batches=4)  # restart, stop again
+    # restart, compacting every two batches, stop again
+    incremental_ingest(spark, w.trips, w.regions, store, unit="month", max_batches=4, compact_every=2)
+    from curbside.plans.ingest import latest_snapshot
+    assert latest_snapshot(spark, store) is not None
     final = incremental_ingest(spark, w.trips, w.regions, store, unit="month")
     again = incremental_ingest(spark, w.trips, w.regions, store, unit="month")  # nothing left to apply
     cols = ["trip_id", "received_at", "total_amount", "score"]
