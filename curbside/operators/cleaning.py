@@ -47,8 +47,8 @@ class CleaningConfig:
     """Cleaning parameters.
 
     ``region_mode`` "any" keeps pickups inside some region; "all" requires
-    every region to contain the pickup (the literal reading of the original
-    rule, which keeps nothing when regions do not overlap).
+    every region to contain the pickup (which keeps nothing when regions do
+    not overlap).
     """
 
     wrap_days: bool = False
