@@ -99,3 +99,13 @@ def test_grid_pairing_loses_no_candidate(spark, odd_dir):
              .where(F.col("d") <= 5 * 1609.344))
     slow = {(r["request_id"], r["id"]) for r in brute.collect()}
     assert fast == slow and len(slow) > 0
+
+
+def test_unicode_white_space_is_trimmed(spark):
+    at = dt.datetime(2016, 1, 4, 13, 30)
+    # Made-up parameter texts padded with no-break, ideographic and line-separator spaces.
+    rows = [(1, at, " 08　", "  1 ", "\t40.75 ", " -73.99 ")]
+    reqs = spark.createDataFrame(rows, "request_id long, requested_at timestamp_ntz, hour string, weekday string, "
+                                       "lat string, lng string")
+    r = prepare(reqs).first()
+    assert (r["hour"], r["weekday"], r["lat"], r["lng"], r["valid"]) == (8, 1, 40.75, -73.99, True)
