@@ -26,7 +26,8 @@ def _workload(spark, args):
         value = getattr(args, opt, None)
         if value:
             paths[name] = value
-    return Workload(spark, getattr(args, "data", None), paths=paths)
+    return Workload(spark, getattr(args, "data", None), paths=paths,
+                    clean_table=getattr(args, "clean_table", None))
 
 
 def _inputs(p: argparse.ArgumentParser, *names: str) -> None:
@@ -150,11 +151,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     p = sub.add_parser("revenue-study", help="fits, binned revenue, correlations and captions")
     _inputs(p, "trips", "regions")
+    p.add_argument("--clean-table", help="stored clean table (ingest output table/) to use instead of raw trips")
     p.add_argument("--output", required=True)
     p.set_defaults(fn=cmd_revenue_study)
 
     p = sub.add_parser("mine", help="mine scored hotspot outlines per slot into a hotspot file")
     _inputs(p, "trips", "regions")
+    p.add_argument("--clean-table", help="stored clean table (ingest output table/) to use instead of raw trips")
     p.add_argument("--output", required=True)
     p.add_argument("--k", type=int, default=1000)
     p.add_argument("--min-trips", type=int, default=20)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbside.operators.cleaning import DEFAULT_CONFIG, CleaningConfig, clean, enrich
 from curbside.operators.containment import RegionIndex
+from curbside.schema import CLEAN_COLUMNS
 from curbside.sources.tables import Tables, read_region_shapes
 
 
@@ -43,11 +44,14 @@ def spread(df: DataFrame) -> DataFrame:
 
 class Workload:
     def __init__(self, spark: SparkSession, data_dir: str | None = None, config: CleaningConfig = DEFAULT_CONFIG,
-                 paths: dict | None = None):
+                 paths: dict | None = None, clean_table: str | None = None):
+        """``clean_table``: a stored clean table (``ingest`` output) to read
+        instead of cleaning the raw trips again."""
         self.spark = spark
         self.data_dir = data_dir
         self.tables = Tables(spark, data_dir, paths)
         self.config = config
+        self.clean_table = clean_table
 
     @cached_property
     def trips(self) -> DataFrame:
@@ -61,6 +65,11 @@ class Workload:
         return enrich(self.trips, self.regions, self.config, keep_region_codes)
 
     def clean(self, keep_region_codes: bool = False) -> DataFrame:
+        if self.clean_table:
+            stored = self.spark.read.parquet(self.clean_table).select(*CLEAN_COLUMNS)
+            if keep_region_codes:
+                stored = self.regions.locate(stored, "pickup_longitude", "pickup_latitude")
+            return stored
         return clean(self.trips, self.regions, self.config, keep_region_codes)
 
     def clean_of(self, trips: DataFrame, keep_region_codes: bool = False) -> DataFrame:
