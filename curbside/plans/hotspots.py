@@ -19,7 +19,7 @@ from curbside.functions.temporal import band_label, hour_band
 from curbside.operators.hulls import convex_hulls
 from curbside.operators.kmeans import fit_kmeans, hashed_starts, nearest_fixed, nearest_of
 from curbside.operators.mixture import PARAMS_SCHEMA, MixtureParams, fit_mixtures, label_points, params_rows
-from curbside.operators.sampling import sample_rows
+from curbside.operators.sampling import sample_rows, uniform_hash
 from curbside.plans.context import Workload
 
 # Default model centres as (lng, lat), cluster indices 0 to 5.
@@ -242,8 +242,21 @@ def fit_band_mixtures(spark: SparkSession, data_dir: str, k: int = 1000, fractio
 
 
 def mine_hotspots(labelled_source: DataFrame, keys: list[str], k: int, seed: int,
-                  min_trips_per_component: int) -> DataFrame:
-    fit, _params = fit_group_mixtures(labelled_source, k, seed,
+                  min_trips_per_component: int, max_fit_rows: int | None = None) -> DataFrame:
+    """Fit a mixture per group, label every trip, score and outline each cluster.
+
+    With ``max_fit_rows`` the parameters of a group are estimated on a seeded
+    hash sample of at most about that many of its trips; labels, scores and
+    hulls still cover every trip. By default the fit uses all trips.
+    """
+    fit_source = labelled_source
+    if max_fit_rows:
+        sizes = labelled_source.groupBy("gid").agg(F.count("*").alias("n")).collect()
+        # One entry per group: a bounded literal map.
+        frac = F.create_map(*[x for r in sizes for x in (F.lit(r["gid"]), F.lit(min(1.0, max_fit_rows / r["n"])))])
+        fit_source = labelled_source.where(
+            uniform_hash(seed, F.col("trip_id"), F.col("x"), F.col("y")) < F.element_at(frac, F.col("gid")))
+    fit, _params = fit_group_mixtures(fit_source, k, seed,
                                       min_trips_per_component=min_trips_per_component)
     labelled = label_points(labelled_source, fit.params,
                             [*keys, "trip_id", "pickup_longitude", "pickup_latitude", "score"])
@@ -262,9 +275,9 @@ def mine_slot_hotspots(spark: SparkSession, data_dir: str, k: int = 1000, seed:
 
 
 def mine_hotspots_from_clean(clean: DataFrame, k: int = 1000, seed: int = DEFAULT_SEED,
-                             min_trips_per_component: int = 20) -> DataFrame:
+                             min_trips_per_component: int = 20, max_fit_rows: int | None = None) -> DataFrame:
     """Scored hulls of every slot's mixture components, from clean trips."""
-    return mine_hotspots(_slot_points(clean), ["weekday", "hour"], k, seed, min_trips_per_component)
+    return mine_hotspots(_slot_points(clean), ["weekday", "hour"], k, seed, min_trips_per_component, max_fit_rows)
 
 
 def mine_band_hotspots(spark: SparkSession, data_dir: str, k: int = 1000, fraction: float = BAND_SAMPLE_FRACTION,
