@@ -36,7 +36,7 @@ from curbside.session import ship_package
 #: Ratio of the largest to the smallest set size in a band.
 BAND_RATIO = 1.5
 #: Assumed chance that an unrelated text of the band holds a given shingle too.
-SHARED_SHINGLE = 0.25
+SHARED_SHINGLE = 0.05
 
 
 @dataclass(frozen=True)
