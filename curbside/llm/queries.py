@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from curbside.llm.decontaminate import find_contamination
+from curbside.llm.passages import repeated_passages
+from curbside.llm.quality import judge_quality
 from curbside.llm.set_join import JoinConfig, similar_texts
 from curbside.llm.storage import read_documents
 
@@ -12,3 +16,28 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of three-word shingles have a Jaccard similarity of 0.9 or more."""
     groups = similar_texts(read_documents(spark, data_dir), config=JoinConfig(width=3, percent=90))
     return groups.selectExpr("id AS doc_id", "n_shingles", "component_id")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep or reject every document: plain limits on length and repetition first, then the votes of the quality rules."""
+    judged = judge_quality(read_documents(spark, data_dir))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select(
+        F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & F.col("good")).alias("kept"), "quality")
+
+
+def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, nearly or exactly, with another document."""
+    return repeated_passages(read_documents(spark, data_dir)).withColumnsRenamed({"id": "doc_id", "source_id": "source_doc_id"})
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words of every document that lie in a passage of a benchmark item, and name the items."""
+    benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
+    found = find_contamination(read_documents(spark, data_dir), benchmark, keep=["doc_id"])
+    names = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    hits = F.size("hit_words").cast("long")
+    return found.select(
+        "row.doc_id", "n_words", hits.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(names, 256).alias("items_sha256"), (hits > 0).alias("contaminated"))
