@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm.decontaminate import find_contamination
+from curbside.llm.encoding import round_trip_digests
 from curbside.llm.passages import repeated_passages
 from curbside.llm.quality import judge_quality
 from curbside.llm.set_join import JoinConfig, similar_texts
 from curbside.llm.storage import read_documents
+from curbside.llm.token_counts import count_tokens
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +45,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "row.doc_id", "n_words", hits.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(names, 256).alias("items_sha256"), (hits > 0).alias("contaminated"))
+
+
+def _tokenizer(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and whether it is longer than a context of 1,024 tokens."""
+    counts = count_tokens(read_documents(spark, data_dir), _tokenizer("byte_bpe_50k.json"))
+    return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def document_encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document and return digests, to compare tokenizer versions or runs."""
+    return round_trip_digests(read_documents(spark, data_dir), _tokenizer("word_bpe_49k.json")).withColumnRenamed("id", "doc_id")
