@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from curbside.llm.decontaminate import find_contamination
 from curbside.llm.encoding import round_trip_digests
+from curbside.llm.packing import shard_by_size
 from curbside.llm.passages import repeated_passages
+from curbside.llm.personal_data import find_personal_data, spans_text
 from curbside.llm.quality import judge_quality
 from curbside.llm.set_join import JoinConfig, similar_texts
 from curbside.llm.storage import read_documents
@@ -61,3 +63,20 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document and return digests, to compare tokenizer versions or runs."""
     return round_trip_digests(read_documents(spark, data_dir), _tokenizer("word_bpe_49k.json")).withColumnRenamed("id", "doc_id")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents into eight shards of nearly equal bytes that never part equal texts."""
+    sharded = shard_by_size(read_documents(spark, data_dir), shards=8)
+    return sharded.select(
+        F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+        F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data: fixed formats, and what confident contexts add."""
+    found = find_personal_data(read_documents(spark, data_dir), keep=["doc_id"])
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "row.doc_id", *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(spans_text("base"), 256).alias("base_sha256"), spans_text("spans").alias("spans"))
