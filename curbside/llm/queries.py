@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm.decontaminate import find_contamination
 from curbside.llm.encoding import round_trip_digests
+from curbside.llm.language import fit_languages, identify_languages
 from curbside.llm.packing import shard_by_size
 from curbside.llm.passages import repeated_passages
 from curbside.llm.personal_data import find_personal_data, spans_text
@@ -16,6 +17,7 @@ from curbside.llm.quality import judge_quality
 from curbside.llm.set_join import JoinConfig, similar_texts
 from curbside.llm.storage import read_documents
 from curbside.llm.token_counts import count_tokens
+from curbside.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +82,26 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "row.doc_id", *map(count, ("email", "ip", "card", "phone")),
         F.sha2(spans_text("base"), 256).alias("base_sha256"), spans_text("spans").alias("spans"))
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold for held-out evaluation, from its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity with a model that learns from four fifths of the labelled ones."""
+    documents = read_documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
+    learned = documents.select("doc_id", "text").where(_fold(5) != 0).join(labels.where(_fold(5) != 0), "doc_id")
+    scored = score_toxicity(documents, fit_toxicity(learned), keep=["doc_id"]).select("row.doc_id", "score", "toxic_words")
+    return scored.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_words")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a model that learns from two thirds of them."""
+    documents = read_documents(spark, data_dir)
+    learned = documents.where(_fold(3) != 1).select("text", F.col("lang").alias("label"))
+    found = identify_languages(documents, fit_languages(learned), keep=["doc_id"])
+    found = found.select("row.doc_id", "language", "score")
+    return found.select("doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), F.col("language").alias("lang_pred"), "score")

@@ -124,8 +124,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             start = stop
 
 
-def list_array(values: np.ndarray, lengths: np.ndarray | list[int], kind: pa.DataType) -> pa.Array:
+def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray | list[int], kind: pa.DataType) -> pa.Array:
     """An Arrow list column from concatenated values and the length of each list."""
     offsets = np.zeros(len(lengths) + 1, dtype=np.int32)
     np.cumsum(lengths, out=offsets[1:])
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=kind))
+    return pa.ListArray.from_arrays(pa.array(offsets), values if isinstance(values, pa.Array) else pa.array(values, type=kind))
