@@ -16,12 +16,13 @@ from curbside.llm.words import ALPHANUMERIC, Texts, span_hashes
 STRETCH = 64
 #: Bits of a feature's number.
 BITS = 17
-_AFFIXES = (1, 2, 3, 4, 5)
+_AFFIXES = (2, 3, 4, 6, 8)
 
 
 @dataclass
 class Words:
-    """The words of some texts, with their distinct forms and each form's features."""
+    """The words of some texts, with their distinct forms, each form's features, and hashes of its beginnings
+    (``stems``: the whole form first)."""
 
     starts: np.ndarray
     ends: np.ndarray
@@ -29,6 +30,7 @@ class Words:
     form: np.ndarray
     hashes: np.ndarray
     features: np.ndarray
+    stems: np.ndarray
 
     @classmethod
     def of(cls, texts: Texts) -> Words:
@@ -43,7 +45,8 @@ class Words:
         # The kind of n-gram matters for affixes, not the place of inner ones.
         place[place > 2 * len(_AFFIXES)] = 2 * len(_AFFIXES) + 1
         mixed = (found + place * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
-        return cls(starts, ends, first, form, hashes, (mixed >> np.uint64(64 - BITS)).astype(np.int32).reshape(len(spans), -1).T)
+        features = (mixed >> np.uint64(64 - BITS)).astype(np.int32).reshape(len(spans), len(a)).T
+        return cls(starts, ends, first, form, hashes, features, found.reshape(len(spans), len(a))[: 1 + len(_AFFIXES)])
 
 
 @dataclass
@@ -61,18 +64,19 @@ class Lexicon:
         return np.where(self.hashes[at] == hashes, self.labels[at], missing)
 
     @classmethod
-    def learn(cls, words: Words, text_labels: np.ndarray, labels: int, least_texts: int = 5, share: float = 0.7) -> Lexicon:
-        """Words that occur in ``least_texts`` texts or more of one label, which has ``share`` of their occurrences
+    def learn(cls, words: Words, keys: np.ndarray, text_labels: np.ndarray, labels: int, least_texts: int = 5, share: float = 0.7) -> Lexicon:
+        """Keys of word forms (the forms' hashes, or those of a part of them) that occur in ``least_texts`` texts or more of one label, which has ``share`` of their occurrences
         after weighting all labels alike."""
         owner = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-        pairs = np.unique(words.form * np.int64(len(text_labels)) + owner)
-        form, label = pairs // len(text_labels), text_labels[pairs % len(text_labels)]
-        counts = np.bincount(form * labels + label, minlength=len(words.hashes) * labels).reshape(-1, labels)
+        distinct, number = np.unique(keys, return_inverse=True)
+        pairs = np.unique(number[words.form] * np.int64(len(text_labels)) + owner)
+        key, label = pairs // len(text_labels), text_labels[pairs % len(text_labels)]
+        counts = np.bincount(key * labels + label, minlength=len(distinct) * labels).reshape(-1, labels)
         rates = (counts + 0.1) / np.maximum(np.bincount(text_labels, minlength=labels), 1)
         best = rates.argmax(axis=1)
         rows = np.arange(len(best))
         typical = (counts[rows, best] >= least_texts) & (rates[rows, best] >= share * rates.sum(axis=1))
-        return cls(words.hashes[typical], best[typical])
+        return cls(distinct[typical], best[typical])
 
 
 @dataclass

@@ -35,7 +35,7 @@ def fit_languages(labelled: DataFrame, rows: int = 1500) -> LanguageModel:
     words = crf.Words.of(Texts.of(pa.array([text for text, _ in sample], pa.string())))
     labels = np.array([languages.index(label) for _, label in sample], dtype=np.int64)
     tags = np.repeat(labels, np.diff(words.first))
-    lexicon = crf.Lexicon.learn(words, labels, len(languages))
+    lexicon = crf.Lexicon.learn(words, words.hashes, labels, len(languages))
     return LanguageModel(languages, crf.fit(words, tags, lexicon, len(languages)))
 
 

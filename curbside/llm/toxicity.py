@@ -45,18 +45,19 @@ def _logistic(values: np.ndarray, labels: np.ndarray, rounds: int = 30, ridge: f
 def fit_toxicity(labelled: DataFrame, rows: int = 5000) -> ToxicityModel:
     """Learn from about ``rows`` rows with ``text`` and ``label`` (1 toxic, 0 not).
 
-    Labels are known for texts only. Words that are typical of toxic texts are tagged there as toxic, all
-    others as harmless; the field learns these tags from the words' forms and neighbours. A regression
+    Labels are known for texts only. Words that are typical of toxic texts, or begin like words that are,
+    are tagged there as toxic, all others as harmless; the field learns these tags from the words' forms and neighbours. A regression
     on the tags' summary then learns how toxic words make a toxic text.
     """
     sample = sample_rows(labelled, rows)
     words = crf.Words.of(Texts.of(pa.array([text for text, _ in sample], pa.string())))
     labels = np.array([int(label) for _, label in sample], dtype=np.int64)
     owner = np.repeat(np.arange(len(labels)), np.diff(words.first))
-    lexicon = crf.Lexicon.learn(words, labels, 2, least_texts=8, share=0.85)
-    typical = lexicon.labels == 1
-    lexicon = crf.Lexicon(lexicon.hashes[typical], lexicon.labels[typical])
-    tags = ((lexicon.look_up(words.hashes, 0)[words.form] == 1) & (labels[owner] == 1)).astype(np.int64)
+    toxic = np.zeros(len(words.hashes), dtype=bool)
+    for keys in words.stems:
+        toxic |= crf.Lexicon.learn(words, keys, labels, 2, least_texts=8, share=0.85).look_up(keys, 0) == 1
+    lexicon = crf.Lexicon(words.hashes[toxic], np.ones(int(toxic.sum()), dtype=np.int64))
+    tags = (toxic[words.form] & (labels[owner] == 1)).astype(np.int64)
     chain = crf.fit(words, tags, lexicon, 2, epochs=1)
     return ToxicityModel(chain, _logistic(_summary(chain.marginals(words)[:, 1], owner, len(labels)), labels))
 
