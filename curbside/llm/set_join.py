@@ -25,7 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.components import connected_components
@@ -36,14 +36,16 @@ from curbside.session import ship_package
 #: Ratio of the largest to the smallest set size in a band.
 BAND_RATIO = 1.5
 #: Assumed chance that an unrelated text of the band holds a given shingle too.
-SHARED_SHINGLE = 0.05
+SHARED_SHINGLE = 0.001
+#: Rows of two integers that may be sent to every executor; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
 class JoinConfig:
     """``width`` words make a shingle; sets link when
     100 * intersection >= ``percent`` * union. ``pair_cost`` is the cost of
-    comparing one pair, in keys written."""
+    comparing a set with the centre of a bucket, in keys written."""
 
     width: int = 5
     percent: int = 80
@@ -55,8 +57,8 @@ def allocate(largest: int, smallest: int, texts: int, config: JoinConfig) -> tup
     """Numbers of one-deletion and of equal segments for sets of up to ``largest`` shingles.
 
     2 * deletion + equal > H holds for every choice; one equal segment more
-    lets sets leave out an empty one. The cost of a set is its keys plus the
-    unrelated sets expected to share one, times ``pair_cost``.
+    lets sets leave out an empty one. The cost of a set is its keys, plus
+    ``pair_cost`` for each that an unrelated set is expected to share.
     """
     partner = largest * 100 // config.percent
     differ = (largest + partner) * (100 - config.percent) // (100 + config.percent)
@@ -65,8 +67,8 @@ def allocate(largest: int, smallest: int, texts: int, config: JoinConfig) -> tup
         equal = max(differ + 1 - 2 * deletion, 0)
         equal += equal > 0
         held = smallest / (deletion + equal)
-        chance = equal * SHARED_SHINGLE**held + deletion * (1 + held) ** 2 * SHARED_SHINGLE ** max(held - 1, 0)
-        return equal + deletion * (1 + held) + config.pair_cost * texts * chance
+        shared = [min(texts * SHARED_SHINGLE**count, 1.0) for count in (held, max(held - 1, 0))]
+        return equal * (1 + config.pair_cost * shared[0]) + deletion * (1 + held) * (1 + config.pair_cost * shared[1])
 
     # More one-deletion segments than a few never pay for large sets.
     deletion = min(range(min((differ + 2) // 2, 64) + 1), key=cost)
@@ -176,19 +178,37 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(sets, "key long, shingles array<long>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set keys whose sets are similar enough, compared exactly."""
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("key").alias("b"), F.col("shingles").alias("of_b"))
-    # The size test spares pairs that cannot reach the threshold.
-    small, large = F.least(F.size("of_a"), F.size("of_b")), F.greatest(F.size("of_a"), F.size("of_b"))
+    return pairs.join(right, "b").join(left, "a")
+
+
+def _similar(percent: int) -> Column:
+    """Whether the sets ``of_a`` and ``of_b`` reach the threshold; sizes are tried first."""
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return (
-        pairs.join(right, "b").join(left, "a")
-        .where(100 * small >= percent * large)
-        .where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common))
-        .select("a", "b")
-    )
+    near_size = 100 * F.least(F.size("of_a"), F.size("of_b")) >= percent * F.greatest(F.size("of_a"), F.size("of_b"))
+    return near_size & (100 * common >= percent * (F.size("of_a") + F.size("of_b") - common))
+
+
+def _compare_with_centres(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare every set b with its centre a, and index how it differs from it.
+
+    Let u not be linked with the centre and v be any other set compared with
+    it, with d(u) and d(v) shingles of difference from the centre. If u and v are
+    linked they differ in few shingles, so their two differences overlap: in
+    more than half of d(v), and in all but H(u) of d(u). By the prefix principle
+    they then share a shingle within ``far`` of u and ``near`` of v, when
+    differences are ordered alike: first what the centre lacks, which few
+    sets share, then what it has.
+    """
+    changed = F.concat(F.array_except("of_b", "of_a"), F.array_except("of_a", "of_b"))
+    compared = _with_sets(pairs, sets).select(
+        "a", "b", _similar(percent).alias("linked"), changed.alias("changed"), F.size("of_a").alias("size_a"), F.size("of_b").alias("size_b"))
+    bound = F.floor(F.col("size_b") * (100 - percent) / percent).cast("int") + 1
+    overlap = F.floor((F.size("changed") - (F.col("size_b") - F.col("size_a")) * (100 - percent) / (100 + percent)) / 2).cast("int") + 1
+    near = F.greatest(F.least(bound, F.size("changed") - overlap + 2), F.lit(0))
+    return compared.select("a", "b", "linked", F.when(~F.col("linked"), F.slice("changed", 1, bound)).alias("far"), F.slice("changed", F.lit(1), near).alias("near"))
 
 
 def similar_texts(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", config: JoinConfig = JoinConfig()) -> DataFrame:
@@ -202,41 +222,42 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", text_column:
     nothing and are their own group. Rows with equal sets are one group, also
     if they repeat an id. A null id never names a group that has another one.
 
-    Equal sets are merged first. Within a key's bucket every set is compared
-    with the smallest one; only sets of buckets that still hold several groups
-    are then compared with each other, across groups. So a large family of
-    near copies costs comparisons in proportion to its size, and no link
-    between different groups is missed.
+    Equal sets are merged first. In each bucket of the index every set is
+    compared with one centre, the set that meets most others. Sets that are
+    not linked with their centre are compared with those that differ from
+    the centre in the same shingles. So a family of near copies costs work in
+    proportion to its size, and no link between different groups is missed.
     """
     spark = documents.sparkSession
     ship_package(spark)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("content"), F.col(text_column).alias("text"))
     profile = store(_profile(texts, documents.count(), config), "shingle-profile")
 
-    distinct = profile.where("size(index_keys) > 0").groupBy("key").agg(F.first("index_keys").alias("index_keys"))
+    # Of equal sets only the first row is indexed.
+    named = profile.select("key", F.struct("id", "content").alias("row")).where("key IS NOT NULL")
+    copied = named.groupBy("key").agg(F.min("row").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    repeats = named.join(copied, "key").where("row <> first").select("row.id", "row.content").distinct()
+    repeats = store(repeats, "equal-sets")
+    if repeats.count() <= BROADCAST_ROWS:
+        repeats = F.broadcast(repeats)
+    distinct = profile.alias("p").join(repeats.alias("r"), F.expr("p.id <=> r.id AND p.content = r.content"), "left_anti")
     entries = distinct.select("key", F.explode("index_keys").alias("bucket"))
-    centres = entries.selectExpr("bucket", "key", "min(key) OVER (PARTITION BY bucket) AS centre", "count(*) OVER (PARTITION BY bucket) AS held")
-    shared = store(centres.where("held > 1").select("bucket", "key", "centre"), "shared-buckets")
+    held = entries.selectExpr("bucket", "key", "count(*) OVER (PARTITION BY bucket) AS held")
+    shared = store(held.where("held > 1"), "shared-buckets").distinct()
+
+    met = shared.groupBy("key").agg(F.sum("held").alias("met"))
+    centres = shared.join(met, "key").groupBy("bucket").agg(F.max(F.struct("met", "key")).alias("centre"))
+    pairs = shared.join(centres, "bucket").select(F.col("centre.key").alias("a"), F.col("key").alias("b")).where("a <> b").distinct()
 
-    wanted = profile.join(shared.select("key").distinct(), "key").groupBy("key").agg(F.min(F.struct("id", "content")).alias("of"))
-    wanted = wanted.select("key", "of.id", "of.content").withColumnRenamed("key", "set_key")
-    found = texts.alias("t").join(wanted.alias("w"), F.col("t.content").eqNullSafe(F.col("w.content")) & F.col("t.id").eqNullSafe(F.col("w.id")))
+    chosen = profile.join(met, "key").groupBy(F.col("key").alias("set_key")).agg(F.min(F.struct("id", "content")).alias("row"))
+    found = texts.join(chosen, (texts.content == F.col("row.content")) & texts.id.eqNullSafe(F.col("row.id")))
     sets = store(_sets(found.select(F.col("set_key").alias("key"), "text"), config.width).dropDuplicates(["key"]), "shingle-sets")
 
-    near = store(_linked(shared.where("key <> centre").select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct(), sets, config.percent), "links")
-    groups = connected_components(near)
-
-    labelled = shared.join(groups, shared.key == groups.node, "left").select("bucket", "key", F.coalesce("component", "key").alias("component"))
-    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    open_entries = store(labelled.join(mixed, "bucket"), "open-buckets")
-    checked = shared.select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct()
-    left, right = open_entries.alias("l"), open_entries.alias("r")
-    across = (
-        left.join(right, F.expr("l.bucket = r.bucket AND l.component <> r.component AND l.key < r.key"))
-        .select(F.col("l.key").alias("a"), F.col("r.key").alias("b")).distinct()
-        .join(checked, ["a", "b"], "left_anti")
-    )
-    links = near.unionByName(_linked(across, sets, config.percent))
+    compared = store(_compare_with_centres(pairs, sets, config.percent), "compared")
+    far = compared.where("NOT linked").select("a", F.col("b").alias("u"), F.explode("far").alias("shingle"))
+    near = compared.select("a", F.col("b").alias("v"), F.explode("near").alias("shingle"))
+    others = far.join(near, ["a", "shingle"]).where("u <> v").select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b")).distinct()
+    links = compared.where("linked").select("a", "b").unionByName(_with_sets(others, sets).where(_similar(config.percent)).select("a", "b"))
     groups = connected_components(links)
 
     member = profile.drop("index_keys").join(groups, profile.key == groups.node, "left").withColumn("component", F.coalesce("component", "key")).drop("node")
