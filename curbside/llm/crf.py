@@ -9,8 +9,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from curbside.llm.words import ALPHANUMERIC, Texts, span_hashes
+from curbside.llm.words import ALPHANUMERIC, Texts, slices, span_hashes
 
 #: Words that are labelled together; a longer text is cut into stretches of this size.
 STRETCH = 64
@@ -49,6 +50,21 @@ class Words:
         return cls(starts, ends, first, form, hashes, features, found.reshape(len(spans), len(a))[: 1 + len(_AFFIXES)])
 
 
+    @classmethod
+    def of_sample(cls, texts: list[str]) -> Words:
+        """The words of a sample, read in slices to save memory. Places count within their slice."""
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+        parts = [cls.of(Texts.of(part["text"])) for part in slices([batch])] or [cls.of(Texts.of(batch["text"]))]
+        hashes, at, number = np.unique(np.concatenate([part.hashes for part in parts]), return_index=True, return_inverse=True)
+        forms = np.cumsum([0, *(len(part.hashes) for part in parts)])
+        before = np.cumsum([0, *(len(part.form) for part in parts)])
+        return cls(
+            np.concatenate([part.starts for part in parts]), np.concatenate([part.ends for part in parts]),
+            np.concatenate([[0], *(part.first[1:] + shift for part, shift in zip(parts, before))]),
+            number[np.concatenate([part.form + shift for part, shift in zip(parts, forms)])], hashes,
+            np.concatenate([part.features for part in parts])[at], np.concatenate([part.stems for part in parts], axis=1)[:, at])
+
+
 @dataclass
 class Lexicon:
     """Words (sorted hashes) that are typical of a label."""

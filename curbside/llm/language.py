@@ -32,7 +32,7 @@ def fit_languages(labelled: DataFrame, rows: int = 1500) -> LanguageModel:
     """
     sample = sample_rows(labelled, rows)
     languages = sorted({label for _, label in sample})
-    words = crf.Words.of(Texts.of(pa.array([text for text, _ in sample], pa.string())))
+    words = crf.Words.of_sample([text for text, _ in sample])
     labels = np.array([languages.index(label) for _, label in sample], dtype=np.int64)
     tags = np.repeat(labels, np.diff(words.first))
     lexicon = crf.Lexicon.learn(words, words.hashes, labels, len(languages))

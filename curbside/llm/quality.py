@@ -138,7 +138,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, accuracy: float = 0.8
 
 
 def _votes(rules: tuple[Rule, ...]) -> list[Column]:
-    return [F.expr(f"CASE WHEN {rule.good} THEN 1 WHEN {rule.bad} THEN -1 ELSE 0 END").alias(f"vote_{k}") for k, rule in enumerate(rules)]
+    return [F.expr(f"CASE WHEN n_words = 0 THEN -1 WHEN {rule.good} THEN 1 WHEN {rule.bad} THEN -1 ELSE 0 END").alias(f"vote_{k}") for k, rule in enumerate(rules)]
 
 
 def judge_quality(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", rules: tuple[Rule, ...] = RULES, threshold: float = 0.5) -> DataFrame:
@@ -146,7 +146,7 @@ def judge_quality(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     Returns one row for each input row: ``id``, the ``COUNTS``, ``quality`` (posterior
     probability of being good) and ``good`` (``quality`` of ``threshold`` or more).
-    Null and empty texts have no words and zero counts.
+    Null and empty texts have zero counts; a text without words gets bad votes only.
 
     The votes of all texts are counted by pattern, of which there are at most
     3 ** len(rules) however large the corpus is; the model is fitted to that table.

@@ -50,7 +50,7 @@ def fit_toxicity(labelled: DataFrame, rows: int = 5000) -> ToxicityModel:
     on the tags' summary then learns how toxic words make a toxic text.
     """
     sample = sample_rows(labelled, rows)
-    words = crf.Words.of(Texts.of(pa.array([text for text, _ in sample], pa.string())))
+    words = crf.Words.of_sample([text for text, _ in sample])
     labels = np.array([int(label) for _, label in sample], dtype=np.int64)
     owner = np.repeat(np.arange(len(labels)), np.diff(words.first))
     toxic = np.zeros(len(words.hashes), dtype=bool)
