@@ -43,17 +43,21 @@ class PassageConfig:
 
 
 def compact_windows(hashes: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """All (l, c, r) of ``least`` positions or more: c holds the first smallest hash of l to r,
-    and l and r can't be moved out. These are the subtrees of the Cartesian tree."""
+    """All (l, c, r) of ``least`` positions or more: c holds the first smallest hash of l to r, and l and r
+    can't be moved out. These are the subtrees of the Cartesian tree, where equal smallest hashes make one node:
+    a passage within l to r has the window's signature if it includes any of them."""
     found, open_spans = [], [(0, len(hashes) - 1)] if len(hashes) >= least else []
     while open_spans:
         left, right = open_spans.pop()
-        lowest = left + int(hashes[left : right + 1].argmin())
+        span = hashes[left : right + 1]
+        lowest = left + int(span.argmin())
         found.append((left, lowest, right))
-        if lowest - left >= least:
-            open_spans.append((left, lowest - 1))
-        if right - lowest >= least:
-            open_spans.append((lowest + 1, right))
+        for split in (left + np.flatnonzero(span == hashes[lowest])).tolist():
+            if split - left >= least:
+                open_spans.append((left, split - 1))
+            left = split + 1
+        if right - left + 1 >= least:
+            open_spans.append((left, right))
     return found
 
 
@@ -149,8 +153,8 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     ship_package(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("row", F.xxhash64("id", "text"))
     held = _windows(texts.select("row", "text"), config).selectExpr(
-        "*", "count(*) OVER (PARTITION BY bucket) AS held", "min(struct(size, row, l, r)) OVER (PARTITION BY bucket) AS source")
-    shared = store(held.where("held > 1").drop("held"), "shared-windows")
+        "*", "max(row) OVER (PARTITION BY bucket) <> min(row) OVER (PARTITION BY bucket) AS held", "min(struct(size, row, l, r)) OVER (PARTITION BY bucket) AS source")
+    shared = store(held.where("held").drop("held"), "shared-windows")
     alike = shared.groupBy("bucket", "near").agg(F.min(F.struct("size", "row", "l", "r")).alias("source"))
     met = shared.select("bucket", "row", "size", "l", "r", "source").unionByName(
         shared.drop("source").join(alike, ["bucket", "near"]).select("bucket", "row", "size", "l", "r", "source")

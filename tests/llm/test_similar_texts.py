@@ -89,8 +89,8 @@ def test_every_passage_lies_in_one_window():
     windows = compact_windows(values, 7)
     for a in range(len(values)):
         for b in range(a + 6, len(values)):
-            low = a + int(values[a : b + 1].argmin())
-            assert [c for left, c, right in windows if left <= a <= c <= b <= right] == [low]
+            low = values[a : b + 1].min()
+            assert sum(left <= a and b <= right and values[c] == low for left, c, right in windows) == 1
 
 
 def test_repeated_passages_are_found_and_others_left_alone(spark):
