@@ -67,12 +67,12 @@ def cmd_mine(spark, args):
     from curbside.plans.hotspots import mine_hotspots_from_clean
     from curbside.plans.recommend import mined_rows
     from pyspark.sql import functions as F
+    from curbside.functions.temporal import wall_clock
     w = _workload(spark, args)
     clean = w.clean()
     as_of = clean.agg(F.max("received_at")).first()[0]
-    mined = mine_hotspots_from_clean(clean, k=args.k, min_trips_per_component=args.min_trips,
-                                     max_fit_rows=args.max_fit_rows)
-    mined_rows(mined, F.lit(as_of).cast("timestamp_ntz")).write.mode("overwrite").parquet(args.output)
+    mined = mine_hotspots_from_clean(clean, k=args.k)
+    mined_rows(mined, wall_clock(as_of)).write.mode("overwrite").parquet(args.output)
 
 
 def cmd_publish(spark, args):
@@ -161,9 +161,6 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--clean-table", help="stored clean table (ingest output table/) to use instead of raw trips")
     p.add_argument("--output", required=True)
     p.add_argument("--k", type=int, default=1000)
-    p.add_argument("--min-trips", type=int, default=20)
-    p.add_argument("--max-fit-rows", type=int, default=None,
-                   help="fit each slot on a seeded sample of about this many trips (all trips are labelled)")
     p.set_defaults(fn=cmd_mine)
 
     p = sub.add_parser("publish", help="import a hotspot file into the serving table")

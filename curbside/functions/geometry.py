@@ -164,14 +164,14 @@ def closest_point(edges, x, y) -> Column:
 
 def pairs_to_ring(vertices) -> Column:
     """array<array<double>> [lng, lat] pairs to array<struct<lng, lat>>."""
-    return F.transform(col(vertices), lambda p: F.struct(p[0].alias("lng"), p[1].alias("lat")))
+    return F.transform(col(vertices), lambda p: F.struct(F.get(p, F.lit(0)).alias("lng"), F.get(p, F.lit(1)).alias("lat")))
 
 
 def close_ring(ring) -> Column:
-    """Append the first vertex when the last one differs from it."""
+    """Append the first vertex when the last one differs from it; an empty ring stays empty."""
     r = col(ring)
     return F.when(
-        F.element_at(r, 1) == F.element_at(r, -1), r
+        F.get(r, F.lit(0)) == F.get(r, F.size(r) - 1), r
     ).otherwise(F.concat(r, F.slice(r, 1, 1)))
 
 
@@ -192,13 +192,13 @@ def distinct_points(ring) -> Column:
 def is_degenerate(ring) -> Column:
     """Fewer than three distinct points, or all of them collinear."""
     pts = distinct_points(ring)
-    a = F.element_at(pts, 1)
-    b = F.element_at(pts, 2)
+    a = F.get(pts, F.lit(0))
+    b = F.get(pts, F.lit(1))
     bent = F.exists(
         pts,
         lambda c: (b["x"] - a["x"]) * (c["y"] - a["y"]) - (b["y"] - a["y"]) * (c["x"] - a["x"]) != 0,
     )
-    return (F.size(pts) < 3) | ~bent
+    return (F.size(pts) < 3) | ~F.coalesce(bent, F.lit(False))
 
 
 def ring_bounds(ring) -> list[Column]:

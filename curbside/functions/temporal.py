@@ -67,3 +67,8 @@ def month_label(ts) -> Column:
 def local_time(ts_utc, tz: str) -> Column:
     """A UTC wall-clock timestamp_ntz converted to wall-clock time in ``tz``."""
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), col(ts_utc))
+
+
+def wall_clock(moment) -> Column:
+    """A literal for a naive datetime; unlike a plain literal it doesn't depend on the session's time zone."""
+    return F.lit(None if moment is None else moment.isoformat(sep=" ")).cast("timestamp_ntz")

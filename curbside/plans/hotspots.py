@@ -8,7 +8,6 @@ mixture fitted per group by distributed EM.
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +18,7 @@ from curbside.functions.temporal import band_label, hour_band
 from curbside.operators.hulls import convex_hulls
 from curbside.operators.kmeans import fit_kmeans, hashed_starts, nearest_fixed, nearest_of
 from curbside.operators.mixture import PARAMS_SCHEMA, MixtureParams, fit_mixtures, label_points, params_rows
-from curbside.operators.sampling import sample_rows, uniform_hash
+from curbside.operators.sampling import sample_rows
 from curbside.plans.context import Workload
 
 # Default model centres as (lng, lat), cluster indices 0 to 5.
@@ -188,12 +187,10 @@ def slot_mixture_fixed_start(spark: SparkSession, data_dir: str, centres=DEFAULT
     ).orderBy("weekday", "hour", "cluster")
 
 
-def fit_group_mixtures(points: DataFrame, k: int, seed: int, max_rounds: int = 100, tol: float = 0.01,
-                       min_trips_per_component: int = 1):
+def fit_group_mixtures(points: DataFrame, k: int, seed: int, max_rounds: int = 100, tol: float = 0.01):
     """Mixture per gid with up to k components started on hashed distinct points.
 
-    A group gets min(k, distinct points, n / min_trips_per_component)
-    components. Starting covariances are the group's own variances.
+    A group gets k components, or one for each distinct point if there are fewer. Starting covariances are the group's own variances.
     """
     spark = points.sparkSession
     sizes = {int(r["gid"]): r for r in points.groupBy("gid").agg(
@@ -202,8 +199,6 @@ def fit_group_mixtures(points: DataFrame, k: int, seed: int, max_rounds: int = 1
     start = {}
     for (g,), means in starts.items():
         info = sizes[int(g)]
-        cap = max(1, math.ceil(info["n"] / max(1, min_trips_per_component)))
-        means = means[: min(len(means), cap)]
         kk = len(means)
         var = np.array([max(info["vx"] or 0.0, 1e-10), max(info["vy"] or 0.0, 1e-10)])
         start[int(g)] = MixtureParams(np.full(kk, 1.0 / kk), means, np.tile(np.diag(var), (kk, 1, 1)))
@@ -241,51 +236,29 @@ def fit_band_mixtures(spark: SparkSession, data_dir: str, k: int = 1000, fractio
     return params.select(F.col("gid").cast("int").alias("band"), *PARAMS_SCHEMA.names[1:])
 
 
-def mine_hotspots(labelled_source: DataFrame, keys: list[str], k: int, seed: int,
-                  min_trips_per_component: int, max_fit_rows: int | None = None) -> DataFrame:
-    """Fit a mixture per group, label every trip, score and outline each cluster.
-
-    With ``max_fit_rows`` the parameters of a group are estimated on a seeded
-    hash sample of at most about that many of its trips; labels, scores and
-    hulls still cover every trip. By default the fit uses all trips.
-    """
-    fit_source = labelled_source
-    if max_fit_rows:
-        sizes = labelled_source.groupBy("gid").agg(F.count("*").alias("n")).collect()
-        # One entry per group: a bounded literal map.
-        frac = F.create_map(*[x for r in sizes for x in (F.lit(r["gid"]), F.lit(min(1.0, max_fit_rows / r["n"])))])
-        fit_source = labelled_source.where(
-            uniform_hash(seed, F.col("trip_id"), F.col("x"), F.col("y")) < F.element_at(frac, F.col("gid")))
-    fit, _params = fit_group_mixtures(fit_source, k, seed,
-                                      min_trips_per_component=min_trips_per_component)
-    labelled = label_points(labelled_source, fit.params,
-                            [*keys, "trip_id", "pickup_longitude", "pickup_latitude", "score"])
+def mine_hotspots(points: DataFrame, keys: list[str], k: int, seed: int) -> DataFrame:
+    """Fit a mixture per group on all its trips, label every trip, score and outline each cluster."""
+    fit, _params = fit_group_mixtures(points, k, seed)
+    labelled = label_points(points, fit.params, [*keys, "trip_id", "pickup_longitude", "pickup_latitude", "score"])
     return score_and_outline(labelled, keys)
 
 
-def mine_slot_hotspots(spark: SparkSession, data_dir: str, k: int = 1000, seed: int = DEFAULT_SEED,
-                       min_trips_per_component: int = 20) -> DataFrame:
-    """The main mining job: clean, fit a mixture per slot, label, score, outline.
-
-    Every valid hotspot is kept. ``min_trips_per_component`` bounds the
-    number of components by the slot's trips so that components hold enough
-    pickups to be outlined.
-    """
-    return mine_hotspots_from_clean(Workload(spark, data_dir).clean(), k, seed, min_trips_per_component)
+def mine_slot_hotspots(spark: SparkSession, data_dir: str, k: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The main mining job: clean, fit a mixture of ``k`` components per slot, label, score, outline."""
+    return mine_hotspots_from_clean(Workload(spark, data_dir).clean(), k, seed)
 
 
-def mine_hotspots_from_clean(clean: DataFrame, k: int = 1000, seed: int = DEFAULT_SEED,
-                             min_trips_per_component: int = 20, max_fit_rows: int | None = None) -> DataFrame:
+def mine_hotspots_from_clean(clean: DataFrame, k: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
     """Scored hulls of every slot's mixture components, from clean trips."""
-    return mine_hotspots(_slot_points(clean), ["weekday", "hour"], k, seed, min_trips_per_component, max_fit_rows)
+    return mine_hotspots(_slot_points(clean), ["weekday", "hour"], k, seed)
 
 
 def mine_band_hotspots(spark: SparkSession, data_dir: str, k: int = 1000, fraction: float = BAND_SAMPLE_FRACTION,
-                       seed: int = DEFAULT_SEED, n: int = TOP_N, min_trips_per_component: int = 1) -> DataFrame:
+                       seed: int = DEFAULT_SEED, n: int = TOP_N) -> DataFrame:
     """Sample 0.5% of trips, fit a mixture per band and keep its ten best hulls."""
     w = Workload(spark, data_dir)
     pts = _band_gid_points(w.clean_of(sample_rows(w.trips, fraction, seed)))
-    return mine_hotspots(pts, ["band"], k, seed, min_trips_per_component).where(F.col("rank") <= n)
+    return mine_hotspots(pts, ["band"], k, seed).where(F.col("rank") <= n)
 
 
 # The sweep grid: trips per fit and components per fit.

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curbside.functions.temporal import wall_clock
 from curbside.functions.geometry import (
     close_ring, edges_from_ring, in_or_on_ring, is_degenerate, pairs_to_ring, polygon_wkt, ring_bounds,
 )
@@ -62,14 +63,19 @@ def published_frame(mined: DataFrame) -> DataFrame:
     return publishable(judge_hotspots(mined))
 
 
-def write_published(published: DataFrame, path: str) -> None:
-    """Store partitioned by weekday, replacing only the weekdays written."""
-    (published.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_published(published: DataFrame, weekdays: DataFrame, path: str) -> None:
+    """Store partitioned by weekday, replacing exactly the ``weekdays``.
+
+    Each of them gets one row without an id, so that a weekday that has no valid hotspot any more is
+    replaced too. ``read_published`` leaves these rows out.
+    """
+    marks = weekdays.where(F.col("weekday").between(0, 6)).select("weekday").distinct()
+    (published.unionByName(marks, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("weekday").parquet(path))
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*RECOMMENDATION_SCHEMA.names)
+    return spark.read.parquet(path).where("id IS NOT NULL").select(*RECOMMENDATION_SCHEMA.names)
 
 
 def publish_to(spark: SparkSession, mined: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
@@ -78,7 +84,7 @@ def publish_to(spark: SparkSession, mined: DataFrame, table_path: str, quarantin
     try:
         (judged.where(F.col("reason").isNotNull()).drop("ring")
          .write.mode("overwrite").parquet(quarantine_path))
-        write_published(publishable(judged), table_path)
+        write_published(publishable(judged), judged, table_path)
     finally:
         judged.unpersist()
     return read_published(spark, table_path)
@@ -256,7 +262,7 @@ def merge_run(spark: SparkSession, store: str, run_rows: DataFrame, key: str) ->
     layers = (spark.read.parquet(f"{store}/runs").where(F.col("run").isin(sorted(done))).drop("run"))
     touched = spark.read.parquet(f"{store}/runs/run={key}").select("weekday").distinct()
     scope = layers.join(F.broadcast(touched), "weekday", "left_semi")
-    write_published(published_frame(scope), f"{store}/table")
+    write_published(published_frame(scope), touched, f"{store}/table")
     spark.createDataFrame([(key,)], "run string").coalesce(1).write.mode("overwrite").json(
         f"{store}/_merged/run={key}")
 
@@ -273,7 +279,7 @@ def upsert(spark: SparkSession, mined: DataFrame, store: str, max_runs: int | No
             continue
         if max_runs is not None and applied >= max_runs:
             break
-        merge_run(spark, store, mined.where(F.col("run_at") == F.lit(run_at)), key)
+        merge_run(spark, store, mined.where(F.col("run_at") == wall_clock(run_at)), key)
         applied += 1
     return read_published(spark, f"{store}/table")
 

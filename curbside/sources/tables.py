@@ -41,8 +41,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read ``path`` (parquet, or headered CSV with every column as text)."""
     if fmt == "csv":
-        text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-        raw = spark.read.option("header", True).schema(text).csv(path)
+        # Without a schema, columns are text and take their names from the header.
+        raw = spark.read.option("header", True).csv(path)
     elif fmt == "parquet":
         raw = spark.read.parquet(path)
     else:

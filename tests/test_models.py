@@ -155,20 +155,11 @@ def test_local_and_distributed_fits_agree(spark):
         assert fa.log_likelihood[g] == pytest.approx(fb.log_likelihood[g], rel=1e-9)
 
 
-def test_mining_with_bounded_fit_labels_every_trip(spark, small_dir):
-    from curbside.plans.context import Workload
-    from curbside.plans.hotspots import mine_hotspots_from_clean
-
-    clean = Workload(spark, small_dir).clean()
-    full = mine_hotspots_from_clean(clean, k=3, min_trips_per_component=1)
-    capped = mine_hotspots_from_clean(clean, k=3, min_trips_per_component=1, max_fit_rows=4)
-    # Scores are summed over every labelled trip, so the totals of the kept
-    # clusters never exceed the slot totals and each slot's clusters partition it.
-    for hot in (full, capped):
-        rows = hot.collect()
-        assert rows and all(r["n_trips"] >= 3 for r in rows)
-        per_slot = {}
-        for r in rows:
-            per_slot[(r["weekday"], r["hour"])] = per_slot.get((r["weekday"], r["hour"]), 0) + r["n_trips"]
-        totals = {(r["weekday"], r["hour"]): r["count"] for r in clean.groupBy("weekday", "hour").count().collect()}
-        assert all(n <= totals[s] for s, n in per_slot.items())
+def test_every_slot_gets_the_same_number_of_components(spark):
+    from curbside.plans.hotspots import fit_group_mixtures
+
+    rng = np.random.default_rng(4)
+    sizes = {0: 12, 1: 400, 2: 3}
+    rows = [(g, float(x), float(y)) for g, n in sizes.items() for x, y in rng.normal(size=(n, 2))]
+    _fit, params = fit_group_mixtures(spark.createDataFrame(rows, "gid long, x double, y double"), 5, seed=1, max_rounds=2)
+    assert {r["gid"]: r["count"] for r in params.groupBy("gid").count().collect()} == {0: 5, 1: 5, 2: 3}

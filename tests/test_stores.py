@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from curbside.plans.context import Workload
@@ -93,3 +94,53 @@ def test_csv_trips_read_with_fixed_schema(spark, small_dir):
     row = read_trips(spark, bad, fmt="csv").first()
     assert row["trip_id"] == 7 and row["passenger_count"] is None and row["trip_distance"] is None
     assert row["tpep_pickup_datetime"] is None and row["received_at"] is None
+
+
+def _run(spark, run_at, rows):
+    import datetime
+    return spark.createDataFrame(
+        [(datetime.datetime(2016, 1, run_at), weekday, 5, score, vertices) for weekday, score, vertices in rows],
+        "run_at timestamp_ntz, weekday int, hour int, score double, vertices array<array<double>>")
+
+
+SQUARE = [[0.0, 0.0], [0.0, 1.0], [1.0, 1.0], [1.0, 0.0]]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_a_weekday_without_valid_hotspots_is_emptied(spark, zone):
+    from curbside.plans.serving import publish_to, upsert
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        old = _run(spark, 1, [(0, 1.0, SQUARE), (1, 2.0, SQUARE)])
+        new = _run(spark, 2, [(0, 3.0, [])])
+        work = tempfile.mkdtemp(prefix="publish-")
+        publish_to(spark, old, f"{work}/table", f"{work}/rejected")
+        published = publish_to(spark, new, f"{work}/table", f"{work}/rejected")
+        assert [r["weekday"] for r in published.collect()] == [1]
+        merged = upsert(spark, old.unionByName(new), tempfile.mkdtemp(prefix="upsert-"))
+        assert [r["weekday"] for r in merged.collect()] == [1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_records_that_arrive_late_in_a_committed_period_are_taken(spark, odd_dir):
+    w = Workload(spark, odd_dir)
+    store, batch = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="batch-")
+    early = w.trips.where("pmod(hash(trip_id, received_at), 3) > 0")
+    incremental_ingest(spark, early, w.regions, store, unit="month", compact_every=4)
+    final = incremental_ingest(spark, w.trips, w.regions, store, unit="month")
+    expected = ingest(spark, w.trips, w.regions, batch)
+    assert final.exceptAll(expected).count() == expected.exceptAll(final).count() == 0
+
+
+def test_csv_columns_are_read_by_name(spark):
+    from curbside.plans.ingest import latest_versions
+    from curbside.sources.tables import read_trips
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(f"{folder}/trips.csv", "w") as file:  # made-up trips in another column order, without ids
+        file.write("trip_distance,vendor_id,pickup_latitude,tpep_pickup_datetime\n1.5,2,40.7,2016-01-02 03:04:05\n2.5,1,40.8,2016-01-02 03:04:06\n")
+    rows = latest_versions(read_trips(spark, folder, "csv")).orderBy("trip_distance").collect()
+    assert [(r["trip_id"], r["vendor_id"], r["trip_distance"], r["pickup_latitude"]) for r in rows] == [(None, 2, 1.5, 40.7), (None, 1, 2.5, 40.8)]
