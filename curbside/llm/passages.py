@@ -46,13 +46,14 @@ def compact_windows(hashes: np.ndarray, least: int) -> list[tuple[int, int, int]
     """All (l, c, r) of ``least`` positions or more: c holds the first smallest hash of l to r, and l and r
     can't be moved out. These are the subtrees of the Cartesian tree, where equal smallest hashes make one node:
     a passage within l to r has the window's signature if it includes any of them."""
+    repeats = len(np.unique(hashes)) < len(hashes)
     found, open_spans = [], [(0, len(hashes) - 1)] if len(hashes) >= least else []
     while open_spans:
         left, right = open_spans.pop()
         span = hashes[left : right + 1]
         lowest = left + int(span.argmin())
         found.append((left, lowest, right))
-        for split in (left + np.flatnonzero(span == hashes[lowest])).tolist():
+        for split in (left + np.flatnonzero(span == hashes[lowest])).tolist() if repeats else (lowest,):
             if split - left >= least:
                 open_spans.append((left, split - 1))
             left = split + 1
