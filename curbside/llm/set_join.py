@@ -13,7 +13,10 @@ sets, by the pigeonhole principle:
   but costs a key per shingle.
 
 ``allocate`` picks the mixture with the least expected cost for each size
-band. Sets that share a key are then compared exactly.
+band. It adds some *spare* segments, so that linked sets share one key more
+than there are spare ones. Every set can then leave out that many of its most
+frequent keys, which stand for empty segments and for passages that many
+texts quote. Sets that share one of the other keys are then compared exactly.
 """
 
 from __future__ import annotations
@@ -34,9 +37,11 @@ from curbside.llm.words import NON_SPACE, Texts, list_array, mix, slices, span_h
 from curbside.session import ship_package
 
 #: Ratio of the largest to the smallest set size in a band.
-BAND_RATIO = 1.5
+BAND_RATIO = 1.25
 #: Assumed chance that an unrelated text of the band holds a given shingle too.
 SHARED_SHINGLE = 0.001
+#: Assumed part of a text's shingles that come from passages which many texts quote.
+QUOTED = 0.1
 #: Rows of two integers that may be sent to every executor; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -53,27 +58,34 @@ class JoinConfig:
 
 
 @lru_cache(maxsize=None)
-def allocate(largest: int, smallest: int, texts: int, config: JoinConfig) -> tuple[int, int]:
-    """Numbers of one-deletion and of equal segments for sets of up to ``largest`` shingles.
+def allocate(largest: int, smallest: int, texts: int, config: JoinConfig) -> tuple[int, int, int]:
+    """Numbers of one-deletion, of equal and of spare segments for sets of up to ``largest`` shingles.
 
-    2 * deletion + equal > H holds for every choice; one equal segment more
-    lets sets leave out an empty one. The cost of a set is its keys, plus
-    ``pair_cost`` for each that an unrelated set is expected to share.
+    However the differences fall, one segment more agrees than there are spare
+    ones. The cost of a set is its keys, plus ``pair_cost`` for each that an
+    unrelated set is expected to share, and for each frequent key that it can't
+    leave out.
     """
     partner = largest * 100 // config.percent
     differ = (largest + partner) * (100 - config.percent) // (100 + config.percent)
 
-    def cost(deletion: int) -> float:
-        equal = max(differ + 1 - 2 * deletion, 0)
-        equal += equal > 0
-        held = smallest / (deletion + equal)
+    def equal(deletion: int, spare: int) -> int:
+        # Differences do most harm in equal segments first, then two by two in the others.
+        return max(differ + spare + 1 - deletion if deletion <= spare else differ + 2 * spare + 1 - 2 * deletion, 0)
+
+    def cost(choice: tuple[int, int]) -> float:
+        deletion, spare = choice
+        whole = equal(deletion, spare)
+        held = smallest / (deletion + whole)
         shared = [min(texts * SHARED_SHINGLE**count, 1.0) for count in (held, max(held - 1, 0))]
-        return equal * (1 + config.pair_cost * shared[0]) + deletion * (1 + held) * (1 + config.pair_cost * shared[1])
+        frequent = whole * math.exp(-(1 - QUOTED) * held)
+        left = max(frequent + 2 * math.sqrt(frequent) - spare, 0)
+        return whole * (1 + config.pair_cost * shared[0]) + deletion * (1 + held) * (1 + config.pair_cost * shared[1]) + config.pair_cost * left
 
     # More one-deletion segments than a few never pay for large sets.
-    deletion = min(range(min((differ + 2) // 2, 64) + 1), key=cost)
-    equal = max(differ + 1 - 2 * deletion, 0)
-    return deletion, equal + (equal > 0)
+    spares = sorted({1, *(differ * part // 16 for part in range(1, 9))} - {0})
+    deletion, spare = min(((d, s) for s in spares for d in range(min((differ + 2) // 2 + s, 64) + 1)), key=cost)
+    return deletion, equal(deletion, spare), spare
 
 
 def _band(size: int) -> int:
@@ -92,9 +104,10 @@ def _limits(band: int) -> tuple[int, int]:
     return edges[0], edges[1] - 1
 
 
-def _keys_in_band(shingles: np.ndarray, band: int, texts: int, config: JoinConfig) -> np.ndarray:
+def _keys_in_band(shingles: np.ndarray, band: int, texts: int, config: JoinConfig) -> tuple[int, np.ndarray]:
+    """How many of its most frequent keys a set may leave out, and its keys. Those of empty segments are odd."""
     smallest, largest = _limits(band)
-    deletion, equal = allocate(largest, smallest, texts, config)
+    deletion, equal, spare = allocate(largest, smallest, texts, config)
     segment = ((shingles >> np.uint64(32)) % np.uint64(deletion + equal)).astype(np.int64)
     part = mix(shingles + np.uint64(0x2545F4914F6CDD1D))
     subset = np.zeros(deletion + equal, dtype=np.uint64)
@@ -102,27 +115,21 @@ def _keys_in_band(shingles: np.ndarray, band: int, texts: int, config: JoinConfi
     place = mix(np.arange(deletion + equal, dtype=np.uint64) + np.uint64(band << 32))
     empty = np.bincount(segment, minlength=deletion + equal) == 0
     empty[:deletion] = False
-    # Of several equal segments in a linked pair at least two agree. If both sets
-    # have one empty segment at most, one that isn't empty agrees.
-    kept = ~empty if empty.sum() <= 1 else np.ones(deletion + equal, dtype=bool)
-    whole = mix(subset[kept] + place[kept])
-    if not deletion:
-        return whole
+    keys = (mix(subset + place) & ~np.uint64(1)) | empty
+    if empty.sum() <= spare:  # empty segments count as the most frequent ones
+        keys, spare = keys[~empty], spare - int(empty.sum())
     inner = segment < deletion
-    return np.concatenate([whole, mix(subset[segment[inner]] - part[inner] + place[segment[inner]])])
+    fewer = mix(subset[segment[inner]] - part[inner] + place[segment[inner]]) & ~np.uint64(1)
+    return spare, np.unique(np.concatenate([keys, fewer]))
 
 
-def segment_keys(shingles: np.ndarray, texts: int, config: JoinConfig) -> np.ndarray:
-    """Index keys of one set: those of its band, and those of the band below if a partner can be there."""
+def segment_keys(shingles: np.ndarray, texts: int, config: JoinConfig) -> list[tuple[int, np.ndarray]]:
+    """Index keys of one set: those of its band, and those of the bands below where a partner can be."""
     size = len(shingles)
     if 100 * size < config.percent * (size + 1):  # only an equal set is similar enough
-        return np.zeros(0, dtype=np.uint64)
-    band = _band(size)
-    keys = [_keys_in_band(shingles, band, texts, config)]
+        return []
     least_partner = -(-size * config.percent // 100)
-    for lower in range(_band(least_partner), band):
-        keys.append(_keys_in_band(shingles, lower, texts, config))
-    return np.unique(np.concatenate(keys))
+    return [_keys_in_band(shingles, band, texts, config) for band in range(_band(least_partner), _band(size) + 1)]
 
 
 def shingle_sets(texts: Texts, width: int) -> Iterator[np.ndarray]:
@@ -150,22 +157,34 @@ def _set_key(shingles: np.ndarray) -> int:
 
 
 def _profile(texts: DataFrame, total: int, config: JoinConfig) -> DataFrame:
-    """Per row: id, content (hash of the text), number of shingles, set key and index keys."""
+    """Per row: id, content (hash of the text), number of shingles, set key and, for each band, spare and index keys."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sizes, names, keys = [], [], []
+            sizes, names, bands = [], [], []
             for shingles in shingle_sets(Texts.of(batch["text"]), config.width):
                 sizes.append(len(shingles))
                 names.append(_set_key(shingles) if len(shingles) else None)
-                keys.append(segment_keys(shingles, total, config))
-            index = list_array(np.concatenate(keys).view(np.int64), [len(k) for k in keys], pa.int64())
+                bands.append(segment_keys(shingles, total, config))
+            spares, keys = [spare for of_text in bands for spare, _ in of_text], [k for of_text in bands for _, k in of_text]
+            keys = list_array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64), [len(k) for k in keys], pa.int64())
+            index = pa.StructArray.from_arrays([pa.array(spares, pa.int32()), keys], ["spare", "keys"])
+            index = list_array(index, [len(of_text) for of_text in bands], index.type)
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["content"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), index],
-                ["id", "content", "n_shingles", "key", "index_keys"],
+                ["id", "content", "n_shingles", "key", "index"],
             )
 
-    return texts.mapInArrow(profile, "id long, content long, n_shingles long, key long, index_keys array<long>")
+    return texts.mapInArrow(profile, "id long, content long, n_shingles long, key long, index array<struct<spare: int, keys: array<long>>>")
+
+
+def _shared_buckets(profile: DataFrame) -> DataFrame:
+    """Index keys that several sets have, without those that a set may leave out: (bucket, key, held)."""
+    bands = profile.select("key", F.posexplode("index").alias("band", "part"))
+    entries = bands.select("key", "band", "part.spare", F.explode("part.keys").alias("bucket"))
+    shared = entries.selectExpr("*", "count(*) OVER (PARTITION BY bucket) AS held").where("held > 1")
+    ranked = shared.selectExpr("*", "row_number() OVER (PARTITION BY key, band ORDER BY bucket & 1 DESC, held DESC, bucket) AS place")
+    return ranked.where("place > spare").selectExpr("bucket", "key", "count(*) OVER (PARTITION BY bucket) AS held").where("held > 1")
 
 
 def _sets(texts: DataFrame, width: int) -> DataFrame:
@@ -241,9 +260,7 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", text_column:
     if repeats.count() <= BROADCAST_ROWS:
         repeats = F.broadcast(repeats)
     distinct = profile.alias("p").join(repeats.alias("r"), F.expr("p.id <=> r.id AND p.content = r.content"), "left_anti")
-    entries = distinct.select("key", F.explode("index_keys").alias("bucket"))
-    held = entries.selectExpr("bucket", "key", "count(*) OVER (PARTITION BY bucket) AS held")
-    shared = store(held.where("held > 1"), "shared-buckets").distinct()
+    shared = store(_shared_buckets(distinct), "shared-buckets").distinct()
 
     met = shared.groupBy("key").agg(F.sum("held").alias("met"))
     centres = shared.join(met, "key").groupBy("bucket").agg(F.max(F.struct("met", "key")).alias("centre"))
@@ -260,7 +277,7 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", text_column:
     links = compared.where("linked").select("a", "b").unionByName(_with_sets(others, sets).where(_similar(config.percent)).select("a", "b"))
     groups = connected_components(links)
 
-    member = profile.drop("index_keys").join(groups, profile.key == groups.node, "left").withColumn("component", F.coalesce("component", "key")).drop("node")
+    member = profile.drop("index").join(groups, profile.key == groups.node, "left").withColumn("component", F.coalesce("component", "key")).drop("node")
     smallest = member.where("key IS NOT NULL").groupBy("component").agg(F.min("id").alias("smallest"))
     return member.join(smallest, "component", "left").select(
         "id", "content", "n_shingles", "key", F.when(F.col("key").isNull(), F.col("id")).otherwise(F.col("smallest")).alias("component_id"))
