@@ -105,7 +105,7 @@ def _limits(band: int) -> tuple[int, int]:
 
 
 def _keys_in_band(shingles: np.ndarray, band: int, texts: int, config: JoinConfig) -> tuple[int, np.ndarray]:
-    """How many of its most frequent keys a set may leave out, and its keys. Those of empty segments are odd."""
+    """How many of its most frequent keys a set may leave out, and its keys."""
     smallest, largest = _limits(band)
     deletion, equal, spare = allocate(largest, smallest, texts, config)
     segment = ((shingles >> np.uint64(32)) % np.uint64(deletion + equal)).astype(np.int64)
@@ -115,11 +115,14 @@ def _keys_in_band(shingles: np.ndarray, band: int, texts: int, config: JoinConfi
     place = mix(np.arange(deletion + equal, dtype=np.uint64) + np.uint64(band << 32))
     empty = np.bincount(segment, minlength=deletion + equal) == 0
     empty[:deletion] = False
-    keys = (mix(subset + place) & ~np.uint64(1)) | empty
-    if empty.sum() <= spare:  # empty segments count as the most frequent ones
+    keys = mix(subset + place)
+    # Empty segments count as the most frequent ones. A set with more of them than it may leave out keeps all its keys.
+    if empty.sum() <= spare:
         keys, spare = keys[~empty], spare - int(empty.sum())
+    else:
+        spare = 0
     inner = segment < deletion
-    fewer = mix(subset[segment[inner]] - part[inner] + place[segment[inner]]) & ~np.uint64(1)
+    fewer = mix(subset[segment[inner]] - part[inner] + place[segment[inner]])
     return spare, np.unique(np.concatenate([keys, fewer]))
 
 
@@ -183,7 +186,7 @@ def _shared_buckets(profile: DataFrame) -> DataFrame:
     bands = profile.select("key", F.posexplode("index").alias("band", "part"))
     entries = bands.select("key", "band", "part.spare", F.explode("part.keys").alias("bucket"))
     shared = entries.selectExpr("*", "count(*) OVER (PARTITION BY bucket) AS held").where("held > 1")
-    ranked = shared.selectExpr("*", "row_number() OVER (PARTITION BY key, band ORDER BY bucket & 1 DESC, held DESC, bucket) AS place")
+    ranked = shared.selectExpr("*", "row_number() OVER (PARTITION BY key, band ORDER BY held DESC, bucket) AS place")
     return ranked.where("place > spare").selectExpr("bucket", "key", "count(*) OVER (PARTITION BY bucket) AS held").where("held > 1")
 
 

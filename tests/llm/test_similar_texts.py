@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from curbside.llm.components import connected_components
 from curbside.llm.packing import best_fit_decreasing, pack_evenly, shard_by_size
 from curbside.llm.passages import PassageConfig, compact_windows, repeated_passages
-from curbside.llm.set_join import JoinConfig, drop_similar_texts, similar_texts
+from curbside.llm.set_join import JoinConfig, drop_similar_texts, segment_keys, similar_texts
 
 ODD = [(1, None), (2, ""), (3, " \n\t"), (4, "One two"), (5, "one  TWO"), (5, "one two"), (None, "one two"), (None, None), (7, "x" * 50_000), (7, "x" * 50_000), (8, "a b c d")]
 
@@ -126,3 +126,19 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert len(found) == len(texts) and max(loads.values()) - min(loads.values()) < 0.01 * sum(loads.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert len({r.shard for r in found if r.text_crc32 == zlib.crc32("same é".encode())}) == 1
+
+
+@pytest.mark.parametrize("config", [JoinConfig(3, 90), JoinConfig(5, 80)])
+def test_linked_sets_share_more_keys_than_they_may_leave_out(config):
+    draw = np.random.default_rng(8)
+    for size in [*range(4, 60), 100, 257, 1000, 3000]:
+        for kept_part in (0.0, 0.5, 1.0):
+            base = draw.integers(0, 2**63, size, dtype=np.uint64)
+            # As many differences as a link allows, split between shingles that are lost and that are new.
+            lost = int(kept_part * size * (100 - config.percent) // 100)
+            new = (size - lost) * 100 // config.percent - size
+            other = np.concatenate([base[lost:], draw.integers(0, 2**63, max(new, 0), dtype=np.uint64)])
+            if 100 * (size - lost) < config.percent * (size + max(new, 0)) or lost + max(new, 0) == 0:
+                continue
+            left, right = (segment_keys(np.unique(s), 10**6, config) for s in (base, other))
+            assert any(len(np.intersect1d(a, b)) > max(spare_a, spare_b) for spare_a, a in left for spare_b, b in right)
