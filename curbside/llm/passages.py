@@ -24,11 +24,15 @@ from curbside.llm.words import NON_SPACE, Texts, list_array, mix, slices, span_h
 from curbside.session import ship_package
 
 
+#: Each time around, unmatched texts are compared with so many times more of the texts that share a signature.
+SOURCE_GROWTH = 32
+
+
 @dataclass(frozen=True)
 class PassageConfig:
     """Passages have ``least_words`` words or more; shingles have ``width`` words.
     Windows of ``functions`` hash functions are compared, of which ``agree``
-    must cover a passage. It is reported at a Jaccard similarity of ``similarity``."""
+    two texts must share. It is reported at a Jaccard similarity of ``similarity``."""
 
     least_words: int = 50
     width: int = 5
@@ -71,13 +75,14 @@ def _sequences(texts: Texts, width: int) -> Iterator[np.ndarray]:
 
 
 def _windows(texts: DataFrame, config: PassageConfig) -> DataFrame:
-    """Compact windows: bucket (signature and function), row, size of the text, extent, and
-    ``near``, a hash of what follows the signature, which tells contexts apart."""
+    """Compact windows: bucket (signature and function), row, size of the text, extent, the first
+    and last place of the signature, and ``near``, a hash of what follows it, which tells contexts apart."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            columns = [[np.zeros(0, kind)] for kind in (np.int64, np.int64, np.int32, np.int32, np.int32, np.int32)]
+            columns = [[np.zeros(0, kind)] for kind in (np.int64, np.int64, *[np.int32] * 6)]
             for row, shingles in zip(batch["row"].to_pylist(), _sequences(Texts.of(batch["text"]), config.width)):
+                repeats = len(np.unique(shingles)) < len(shingles)
                 for function in range(config.functions):
                     values = mix(shingles + np.uint64(function + 1))
                     spans = compact_windows(values, config.least)
@@ -86,23 +91,35 @@ def _windows(texts: DataFrame, config: PassageConfig) -> DataFrame:
                     left, lowest, right = np.array(spans).T
                     bucket = values[lowest] - values[lowest] % np.uint64(config.functions) + np.uint64(function)
                     near = shingles[np.minimum(lowest + config.width, len(shingles) - 1)] >> np.uint64(33)
-                    for column, values_of in zip(columns, (bucket.view(np.int64), np.full(len(left), row), np.full(len(left), len(shingles)), left, right, near)):
+                    last = np.array([a + np.flatnonzero(values[a : b + 1] == values[a])[-1] for a, b in zip(lowest, right)]) if repeats else lowest
+                    for column, values_of in zip(columns, (bucket.view(np.int64), np.full(len(left), row), np.full(len(left), len(shingles)), left, right, lowest, last, near)):
                         column.append(values_of)
             arrays = [pa.array(np.concatenate(c).astype(c[0].dtype)) for c in columns]
-            yield pa.RecordBatch.from_arrays(arrays, ["bucket", "row", "size", "l", "r", "near"])
+            yield pa.RecordBatch.from_arrays(arrays, ["bucket", "row", "size", "l", "r", "first", "last", "near"])
+
+    return texts.mapInArrow(windows, "bucket long, row long, size int, l int, r int, first int, last int, near int")
 
-    return texts.mapInArrow(windows, "bucket long, row long, size int, l int, r int, near int")
 
+def _pairs(met: DataFrame, config: PassageConfig) -> DataFrame:
+    """Pairs of texts that share signatures under enough functions, from the windows ``one`` and ``other`` that share one.
+    The shorter text is the source."""
+    shorter = "(one.size, one.row) < (other.size, other.row)"
+    function = F.pmod("bucket", F.lit(config.functions))
+    met = met.where("one.row <> other.row").select(
+        F.expr(f"if({shorter}, other.row, one.row)").alias("row"), F.expr(f"if({shorter}, one.row, other.row)").alias("source"), function.alias("function"))
+    return met.groupBy("row", "source").agg(F.count_distinct("function").alias("agree")).where(F.col("agree") >= config.agree).drop("agree")
 
-def _covered(spans: list[dict], size: int, config: PassageConfig) -> list[tuple[int, int]]:
-    """Stretches of a text that windows of enough functions cover."""
-    change = np.zeros((config.functions, size + 1), dtype=np.int32)
-    for span in spans:
-        change[span["f"], span["l"]] += 1
-        change[span["f"], span["r"] + 1] -= 1
-    enough = (np.cumsum(change, axis=1) > 0).sum(axis=0) >= config.agree
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], enough, [False]]).astype(np.int8)))
-    return [(a, b) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()) if b - a >= config.least]
+
+def _unmatched(shared: DataFrame, matches: DataFrame, config: PassageConfig) -> DataFrame:
+    """Windows whose signature lies in no match yet, and those that share a passage's length with such a window."""
+    more = config.width - 1
+    extents = matches.selectExpr("row", "start AS a", f"end - {more} AS b").unionByName(
+        matches.selectExpr("source AS row", "source_start AS a", f"source_end - {more} AS b"))
+    extents = extents.groupBy("row").agg(F.collect_set(F.struct("a", "b")).alias("extents"))
+    met = " AND ".join(f"exists(extents, e -> e.a <= {place} AND {place} < e.b)" for place in ("first", "last"))
+    unmatched = shared.join(extents, "row", "left").where(f"extents IS NULL OR NOT ({met})")
+    free = unmatched.groupBy("row").agg(F.collect_set(F.struct("l", "r")).alias("free"))
+    return shared.join(free, "row").where(f"exists(free, w -> least(w.r, r) - greatest(w.l, l) + 1 >= {config.least})").drop("free")
 
 
 def match_passages(one: np.ndarray, other: np.ndarray, config: PassageConfig) -> Iterator[tuple[int, int, int, int, float]]:
@@ -141,11 +158,11 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
 
     Returns ``id``, ``start`` and ``end`` (words from 0, end exclusive) of a passage, and
     ``source_id``, ``source_start``, ``source_end`` of where it repeats, with the Jaccard
-    ``similarity`` of the shingles. Of the texts that share a signature the
-    shortest is the source (of equally short ones, any one): each other text
-    is compared with it, and with the shortest in which the signature goes on
-    alike, not with every other text. So a passage that many texts share gives
-    a few rows for each of them.
+    ``similarity`` of the shingles. The shorter text is the source. Of the texts that share a signature,
+    each is first compared with the shortest, and with the shortest in which the signature goes on alike.
+    Texts whose passage around the signature was not matched are then compared with more and more
+    of the others, at last with all. So a passage that many texts share gives a few rows for each of them, and
+    a text that quotes only part of it keeps no others apart.
 
     Null, empty and short texts have no passages. Rows with the same id and text
     are one text; equal texts with different ids repeat each other. Passages
@@ -154,17 +171,8 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     ship_package(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("row", F.xxhash64("id", "text"))
     held = _windows(texts.select("row", "text"), config).selectExpr(
-        "*", "max(row) OVER (PARTITION BY bucket) <> min(row) OVER (PARTITION BY bucket) AS held", "min(struct(size, row, l, r)) OVER (PARTITION BY bucket) AS source")
+        "*", "max(row) OVER (PARTITION BY bucket) <> min(row) OVER (PARTITION BY bucket) AS held")
     shared = store(held.where("held").drop("held"), "shared-windows")
-    alike = shared.groupBy("bucket", "near").agg(F.min(F.struct("size", "row", "l", "r")).alias("source"))
-    met = shared.select("bucket", "row", "size", "l", "r", "source").unionByName(
-        shared.drop("source").join(alike, ["bucket", "near"]).select("bucket", "row", "size", "l", "r", "source")
-    ).where("row <> source.row")
-    function = F.pmod("bucket", F.lit(config.functions)).cast("int")
-    pairs = met.groupBy("row", F.col("source.row").alias("source")).agg(
-        F.collect_set(F.struct(function.alias("f"), "l", "r")).alias("spans"), F.first("size").alias("size"),
-        F.min("source.l").alias("from"), F.max("source.r").alias("to"), F.count_distinct(function).alias("agree"))
-    pairs = store(pairs.where(F.col("agree") >= config.agree), "passage-pairs")
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -172,30 +180,51 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
             values = list_array(np.concatenate(found).view(np.int64), [len(s) for s in found], pa.int64())
             yield pa.RecordBatch.from_arrays([batch["row"], batch["id"], values], ["row", "id", "shingles"])
 
-    involved = pairs.select("row").union(pairs.select("source")).distinct()
+    involved = shared.select("row").distinct()
     kind = texts.schema["id"].dataType.simpleString()
     found = texts.join(involved, "row").select("row", "id", "text").mapInArrow(sequences, f"row long, id {kind}, shingles array<long>")
     found = store(found.dropDuplicates(["row"]), "passage-texts")
 
-    source = found.select(F.col("row").alias("source"), F.col("id").alias("source_id"), F.col("shingles").alias("other"))
-    compared = pairs.join(source, "source").withColumn("other", F.expr("slice(other, from + 1, to - from + 1)")).join(found, "row")
-
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for at in range(len(batch)):
                 one, other = (np.asarray(batch[c][at].values).view(np.uint64) for c in ("shingles", "other"))
-                base = batch["from"][at].as_py()
-                for begin, end in _covered(batch["spans"][at].as_py(), len(one), config):
-                    for a, b, c, d, similarity in match_passages(one[begin:end], other, config):
-                        more = config.width - 1
-                        rows.append((at, begin + a, begin + b + more, base + c, base + d + more, similarity))
+                for a, b, c, d, similarity in match_passages(one, other, config):
+                    rows.append((at, a, b + config.width - 1, c, d + config.width - 1, similarity))
             at, *values = zip(*rows) if rows else [()] * 6
             at = pa.array(at, pa.int64())
             numbers = [pa.array(v, pa.int64()) for v in values[:4]]
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(at), *numbers[:2], batch["source_id"].take(at), *numbers[2:], pa.array(values[4], pa.float64())],
-                ["id", "start", "end", "source_id", "source_start", "source_end", "similarity"])
-
-    return compared.select("id", "shingles", "source_id", "other", "from", "spans").mapInArrow(
-        verify, f"id {kind}, start long, end long, source_id {kind}, source_start long, source_end long, similarity double").distinct()
+                [batch["row"].take(at), *numbers[:2], batch["source"].take(at), *numbers[2:], pa.array(values[4], pa.float64())],
+                ["row", "start", "end", "source", "source_start", "source_end", "similarity"])
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        source = found.select(F.col("row").alias("source"), F.col("shingles").alias("other"))
+        matches = pairs.join(source, "source").join(found, "row").select("row", "shingles", "source", "other").mapInArrow(
+            verify, "row long, start long, end long, source long, source_start long, source_end long, similarity double")
+        return store(matches, "passage-matches")
+
+    text = F.struct("size", "row")
+    members = shared.select("bucket", "near", text.alias("one"))
+    shortest = members.groupBy("bucket").agg(F.min("one").alias("other"))
+    alike = members.groupBy("bucket", "near").agg(F.min("one").alias("other"))
+    met = members.join(shortest, "bucket").select("bucket", "one", "other").unionByName(members.join(alike, ["bucket", "near"]).select("bucket", "one", "other"))
+    pairs = store(_pairs(met, config), "passage-pairs")
+    done, matches = pairs, compare(pairs)
+
+    ranked = shared.selectExpr("*", "dense_rank() OVER (PARTITION BY bucket ORDER BY size, row) AS rank")
+    sources, most = 1, None
+    while most is None or sources < most:
+        sources *= SOURCE_GROWTH
+        unmatched = store(_unmatched(shared, matches, config), "unmatched-windows")
+        ranked = store(ranked.join(unmatched.select("bucket").distinct(), "bucket", "left_semi"), "ranked-windows")
+        most = ranked.agg(F.max("rank")).first()[0] or 0
+        others = ranked.where(F.col("rank") <= sources).select("bucket", text.alias("other"))
+        met = unmatched.select("bucket", text.alias("one")).join(others, "bucket")
+        pairs = store(_pairs(met, config).join(done, ["row", "source"], "left_anti"), "passage-pairs")
+        done, matches = done.unionByName(pairs), matches.unionByName(compare(pairs))
+
+    ids = found.select("row", "id")
+    named = matches.join(ids, "row").join(ids.select(F.col("row").alias("source"), F.col("id").alias("source_id")), "source")
+    return named.select("id", "start", "end", "source_id", "source_start", "source_end", "similarity").distinct()

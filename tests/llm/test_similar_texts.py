@@ -106,6 +106,18 @@ def test_repeated_passages_are_found_and_others_left_alone(spark):
     assert all(r.end - r.start == 55 and r.similarity == 1 for r in exact)
 
 
+def test_partial_quotes_keep_no_passages_apart(spark):
+    draw = random.Random(12)
+    text = lambda count: [f"v{draw.randrange(10**6)}" for _ in range(count)]
+    rows = []
+    for group in range(0, 80, 4):
+        shared = text(60)
+        rows += [(group, text(150) + shared + text(90)), (group + 1, text(90) + shared + text(170)), (group + 2, text(20) + shared[:40]), (group + 3, shared[20:] + text(20))]
+    found = repeated_passages(spark.createDataFrame([(k, " ".join(w)) for k, w in rows], "doc_id int, text string")).collect()
+    assert {(r.source_id, r.id) for r in found} == {(group, group + 1) for group in range(0, 80, 4)}
+    assert all(r.end - r.start == 60 for r in found)
+
+
 def test_packing():
     assert best_fit_decreasing([5, 4, 3, 2, 9], 9) == [1, 1, 2, 2, 0]
     assert best_fit_decreasing([20, 1], 9) == [0, 1]
