@@ -32,7 +32,7 @@ SOURCE_GROWTH = 32
 class PassageConfig:
     """Passages have ``least_words`` words or more; shingles have ``width`` words.
     Windows of ``functions`` hash functions are compared, of which ``agree``
-    two texts must share. It is reported at a Jaccard similarity of ``similarity``."""
+    two texts must share. Passages are reported at a Jaccard similarity of ``similarity``."""
 
     least_words: int = 50
     width: int = 5
@@ -122,18 +122,11 @@ def _unmatched(shared: DataFrame, matches: DataFrame, config: PassageConfig) ->
     return shared.join(free, "row").where(f"exists(free, w -> least(w.r, r) - greatest(w.l, l) + 1 >= {config.least})").drop("free")
 
 
-def match_passages(one: np.ndarray, other: np.ndarray, config: PassageConfig) -> Iterator[tuple[int, int, int, int, float]]:
-    """Passages of ``one`` that nearly repeat in ``other``: both extents in shingles, and the similarity.
+def _similar_parts(one: np.ndarray, other: np.ndarray, common: np.ndarray, where: np.ndarray, config: PassageConfig) -> Iterator[tuple[int, int, int, int, float]]:
+    """Similar extents among the shingles ``common`` of ``one``, which are at ``where`` in ``other``.
 
-    Starts with all common shingles; as long as the extents aren't similar enough,
-    they are split at the widest gap.
+    Starts with all of them; as long as the extents aren't similar enough, they are split at the widest gap.
     """
-    values, places = np.unique(other, return_index=True)
-    if not len(values):
-        return
-    at = np.minimum(np.searchsorted(values, one), len(values) - 1)
-    common = np.flatnonzero(values[at] == one)
-    where = places[at[common]]
     parts = [(0, len(common))]
     while parts:
         begin, end = parts.pop()
@@ -153,6 +146,58 @@ def match_passages(one: np.ndarray, other: np.ndarray, config: PassageConfig) ->
         parts += [(begin, split), (split, end)]
 
 
+def match_passages(one: np.ndarray, other: np.ndarray, config: PassageConfig) -> Iterator[tuple[int, int, int, int, float]]:
+    """Passages of ``one`` that nearly repeat in ``other``: both extents in shingles, and the similarity.
+
+    A shingle can have several places in ``other``. The one whose offset most shingles share counts, so
+    another copy of a line doesn't break up a passage. What is not matched so is looked for again
+    among the shingles of near offsets, and of equal ones.
+    """
+    order = np.argsort(other, kind="stable")
+    ranked = other[order]
+    first = np.searchsorted(ranked, one)
+    counts = np.searchsorted(ranked, one, "right") - first
+    free, least = counts > 0, config.least * config.similarity
+
+    def places() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every free shingle with each of its places, in slices of bounded size."""
+        left = np.flatnonzero(free)
+        slice_of = np.cumsum(counts[left]) >> 20
+        for part in np.split(left, np.flatnonzero(np.diff(slice_of)) + 1):
+            many = counts[part]
+            step = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+            yield np.repeat(part, many), order[np.repeat(first[part], many) + step]
+
+    def shared_offsets() -> np.ndarray:
+        return sum(np.bincount(place - at + len(one), minlength=len(one) + len(other)) for at, place in places())
+
+    def matches(low: int, high: int) -> list[tuple[int, int, int, int, float]]:
+        common, where = [], []
+        for at, place in places():
+            offset = place - at + len(one)
+            near = (low <= offset) & (offset < high)
+            at, place, offset = at[near], place[near], offset[near]
+            best = np.lexsort((-support[offset], at))
+            at, chosen = np.unique(at[best], return_index=True)
+            common.append(at)
+            where.append(place[best][chosen])
+        return list(_similar_parts(one, other, np.concatenate(common), np.concatenate(where), config))
+
+    for width in (len(one) + len(other), config.least, 1):
+        if free.sum() < least:
+            return
+        support = shared_offsets()
+        total = np.concatenate([[0], np.cumsum(support)])
+        lows = np.arange(0, len(support), max(width // 2, 1)) if width <= config.least else np.zeros(1, dtype=np.int64)
+        highs = np.minimum(lows + width, len(support))
+        for k in np.flatnonzero(total[highs] - total[lows] >= least).tolist():
+            if free.sum() < least:
+                return
+            for match in matches(int(lows[k]), int(highs[k])):
+                free[match[0] : match[1]] = False
+                yield match
+
+
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", config: PassageConfig = PassageConfig()) -> DataFrame:
     """Passages that nearly repeat in another text.
 

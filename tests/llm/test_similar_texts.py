@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from curbside.llm.components import connected_components
 from curbside.llm.packing import best_fit_decreasing, pack_evenly, shard_by_size
-from curbside.llm.passages import PassageConfig, compact_windows, repeated_passages
+from curbside.llm.passages import PassageConfig, compact_windows, match_passages, repeated_passages
 from curbside.llm.set_join import JoinConfig, drop_similar_texts, segment_keys, similar_texts
 
 ODD = [(1, None), (2, ""), (3, " \n\t"), (4, "One two"), (5, "one  TWO"), (5, "one two"), (None, "one two"), (None, None), (7, "x" * 50_000), (7, "x" * 50_000), (8, "a b c d")]
@@ -106,6 +106,18 @@ def test_repeated_passages_are_found_and_others_left_alone(spark):
     assert all(r.end - r.start == 55 and r.similarity == 1 for r in exact)
 
 
+def test_another_copy_of_a_line_breaks_up_no_passage():
+    draw = np.random.default_rng(5)
+    new = lambda count: draw.integers(0, 2**63, count, dtype=np.uint64)
+    passage, config = new(46), PassageConfig()
+    line = passage[20:26]
+    # The line stands before the passage too; in the second source the passage has it changed.
+    for source, shift in ((np.concatenate([new(30), line, new(24), passage, new(50)]), 60), (np.concatenate([line, new(200), passage[:20], new(2), passage[22:], new(9)]), 206)):
+        found = list(match_passages(np.concatenate([new(70), passage, new(40)]), source, config))
+        assert [m[:4] for m in found] == [(70, 116, shift, shift + 46)]
+    assert len(list(match_passages(np.repeat(line[:1], 5000), np.repeat(line[:1], 5000), config))) == 1
+
+
 def test_partial_quotes_keep_no_passages_apart(spark):
     draw = random.Random(12)
     text = lambda count: [f"v{draw.randrange(10**6)}" for _ in range(count)]
