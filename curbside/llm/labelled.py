@@ -5,18 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Longer texts are left out of samples, so that a sample fits the driver.
-LONGEST_BYTES = 20_000
+#: Of longer texts only the beginning is in samples, so that a sample fits the driver.
+LONGEST_CHARACTERS = 10_000
+
+
+def _shares(counts: dict[object, int], rows: int) -> dict[object, int]:
+    """``rows`` divided evenly among the labels; what rare labels can't use goes to the others."""
+    shares = {}
+    for done, (label, count) in enumerate(sorted(counts.items(), key=lambda item: item[1])):
+        shares[label] = min(count, max((rows - sum(shares.values())) // (len(counts) - done), 1))
+    return shares
 
 
 def sample_rows(labelled: DataFrame, rows: int) -> list[tuple[str, object]]:
     """About ``rows`` (text, label) pairs, all if there are fewer, chosen by a hash of the text.
 
-    Rows without a text or label are no candidates, nor are texts of more than ``LONGEST_BYTES``.
+    Every label has an equal share, or all its texts if they are fewer, so rare labels stay in the sample however large
+    the data are. Equal texts of a label count once. Rows without a text or label are no candidates.
     """
-    usable = labelled.where(F.col("label").isNotNull() & (F.octet_length("text") <= LONGEST_BYTES))
-    count = usable.count()
-    scale = 1 << 30
-    share = min(int(scale * rows / max(count, 1)), scale)
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(scale)) < share).select("text", "label").limit(2 * rows).collect()
+    usable = labelled.where(F.col("label").isNotNull() & F.col("text").isNotNull()).select("text", "label", F.xxhash64("text").alias("hash"))
+    counts = {row.label: row.texts for row in usable.groupBy("label").agg(F.count_distinct("hash").alias("texts")).collect()}
+    if not counts:
+        return []
+    scale = 1 << 40
+    shares = [(label, scale * share // counts[label]) for label, share in _shares(counts, rows).items()]
+    limits = labelled.sparkSession.createDataFrame(shares, f"label {usable.schema['label'].dataType.simpleString()}, below long")
+    chosen = usable.join(F.broadcast(limits), "label").where(F.pmod("hash", F.lit(scale)) < F.col("below"))
+    chosen = chosen.select("hash", "label", F.substring("text", 1, LONGEST_CHARACTERS).alias("text")).dropDuplicates(["hash", "label"]).collect()
     return sorted((row.text, row.label) for row in chosen)

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from curbside.llm.decontaminate import find_contamination
 from curbside.llm.encoding import encode_texts, round_trip_digests
+from curbside.llm.labelled import sample_rows
 from curbside.llm.language import fit_languages, identify_languages
 from curbside.llm.personal_data import KINDS, find_personal_data, fixed_formats
 from curbside.llm.quality import fit_label_model, judge_quality, text_counts
@@ -142,6 +143,13 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_samples_hold_rare_labels_and_long_texts(spark):
+    rows = [(f"text {k}", "often") for k in range(20_000)] + [("equal", "often")] * 5000 + [(f"rare {k} " + "long " * 5000, "rare") for k in range(12)]
+    sample = sample_rows(spark.createDataFrame(rows, "text string, label string"), 200)
+    assert sum(label == "rare" for _, label in sample) == 12
+    assert 130 < len(sample) < 270 and len(set(sample)) == len(sample)
+
+
 def test_toxic_words_and_texts(spark):
     draw, plain = random.Random(9), ["lo", "mi", "ta", "re", "no"]
 
