@@ -4,7 +4,8 @@ The matches of the fixed formats are seeds. The words around them form patterns,
 tokens of unknown format that fill the same patterns are candidates. Patterns and
 candidates score each other in rounds: a pattern is as good as what fills
 it, a candidate as good as the patterns it fills. Candidates in confident
-patterns are personal data too.
+patterns are personal data too. Those that fill mostly such patterns become seeds
+for further patterns, and are personal data wherever they stand.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -102,9 +104,9 @@ def _candidates(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[
 
 
 def _fills(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """Seeds and candidates with the patterns that they fill."""
+    """Seeds and candidates with the patterns that they fill; candidates without any have None."""
     found = [dict(pattern=p, filler=text[a:b].lower(), seed=True, kind=KINDS[kind], start=a, end=b) for a, kind, b in spans for p in _pattern(text, a, b)]
-    return found + [dict(pattern=p, filler=text[a:b].lower(), seed=False, kind=None, start=a, end=b) for a, b in _candidates(text, spans) for p in _pattern(text, a, b)]
+    return found + [dict(pattern=p, filler=text[a:b].lower(), seed=False, kind=None, start=a, end=b) for a, b in _candidates(text, spans) for p in _pattern(text, a, b) or [None]]
 
 
 @dataclass(frozen=True)
@@ -118,19 +120,44 @@ class BootstrapConfig:
     confidence: float = 0.6
 
 
-def _confident_patterns(fills: DataFrame, config: BootstrapConfig) -> DataFrame:
-    """(pattern, kind) of the patterns whose fillers are personal data."""
-    edges = store(fills.groupBy("pattern", "filler").agg(F.max("seed").alias("seed"), F.max("kind").alias("kind")), "pattern-fillers")
-    support = edges.groupBy("pattern").agg(F.count("*").alias("fillers"), F.sum(F.col("seed").cast("int")).alias("seeds"), F.mode("kind").alias("kind"))
+def _score_patterns(edges: DataFrame, config: BootstrapConfig) -> DataFrame:
+    """(pattern, filler, seed, kind, score) of the patterns that enough seeds support, where ``kind`` and ``score`` are the pattern's."""
+    support = edges.groupBy("pattern").agg(F.count("*").alias("fillers"), F.sum(F.col("seed").cast("int")).alias("seeds"), F.mode("kind", True).alias("kind"))
     # Patterns with too few fillers can't become confident and say nothing about their fillers.
     support = support.where((F.col("fillers") >= config.fillers) & (F.col("seeds") >= config.seeds))
-    edges = store(edges.drop("kind").join(support.select("pattern", F.col("kind")), "pattern"), "supported-patterns")
-    scores = edges.groupBy("pattern", "kind").agg(F.avg(F.col("seed").cast("double")).alias("score"))
+    edges = store(edges.drop("kind").join(support.select("pattern", "kind"), "pattern"), "supported-patterns")
+    scores = edges.groupBy("pattern").agg(F.avg(F.col("seed").cast("double")).alias("score"))
     for _ in range(config.rounds):
-        worth = edges.join(scores.select("pattern", "score"), "pattern").groupBy("filler").agg(F.max("seed").alias("seed"), F.avg("score").alias("mean"))
+        worth = edges.join(scores, "pattern").groupBy("filler").agg(F.max("seed").alias("seed"), F.avg("score").alias("mean"))
         worth = worth.select("filler", F.when(F.col("seed"), 1.0).otherwise(F.col("mean")).alias("worth"))
-        scores = store(edges.join(worth, "filler").groupBy("pattern", "kind").agg(F.avg("worth").alias("score")), "pattern-scores")
-    return scores.where(F.col("score") >= config.confidence).select("pattern", "kind")
+        scores = store(edges.join(worth, "filler").groupBy("pattern").agg(F.avg("worth").alias("score")), "pattern-scores")
+    return edges.join(scores, "pattern")
+
+
+def _bootstrap(fills: DataFrame, config: BootstrapConfig) -> tuple[DataFrame, DataFrame]:
+    """(pattern, kind) of the patterns whose fillers are personal data, and (filler, kind) of what they reveal.
+
+    What is revealed counts as a seed from then on and can support further patterns, until nothing new is found.
+    """
+    edges = fills.where("pattern IS NOT NULL").groupBy("pattern", "filler").agg(F.max("seed").alias("seed"), F.max("kind").alias("kind"))
+    edges = store(edges, "pattern-fillers")
+    patterns, revealed = [], []
+    while True:
+        scored = store(_score_patterns(edges, config), "scored-patterns")
+        confident = F.col("score") >= config.confidence
+        patterns.append(scored.where(confident).select("pattern", "kind").distinct())
+        new = scored.where("NOT seed").groupBy("filler").agg(F.avg("score").alias("worth"), F.mode(F.when(confident, F.col("kind")), True).alias("kind"))
+        new = store(new.where((F.col("worth") >= config.confidence) & F.col("kind").isNotNull()).select("filler", "kind"), "revealed-fillers")
+        if new.isEmpty():
+            break
+        revealed.append(new)
+        edges = edges.join(new.withColumnRenamed("kind", "found"), "filler", "left")
+        edges = store(edges.select("pattern", "filler", (F.col("seed") | F.col("found").isNotNull()).alias("seed"), F.coalesce("kind", "found").alias("kind")), "pattern-fillers")
+    none = edges.where("false").select("filler", "kind")
+    # A pattern keeps the kind that it was first confident of.
+    patterns = [found.withColumn("step", F.lit(step)) for step, found in enumerate(patterns)]
+    first = reduce(DataFrame.unionByName, patterns).groupBy("pattern").agg(F.min_by("kind", "step").alias("kind"))
+    return first, reduce(DataFrame.unionByName, revealed, none)
 
 
 def spans_text(spans: str) -> Column:
@@ -142,7 +169,7 @@ def find_personal_data(documents: DataFrame, keep: list[str], text_column: str =
     """Spans of personal data in every row's whole text.
 
     Returns the columns ``keep`` in a struct ``row``, ``base`` (spans of the fixed formats) and ``spans`` (those and the
-    ones that confident patterns add). A span has ``kind``, ``start`` and ``end`` in code points, end exclusive; they
+    ones that confident patterns add, there and wherever else they stand). A span has ``kind``, ``start`` and ``end`` in code points, end exclusive; they
     are sorted by start, then by kind as in ``KINDS``. Added spans have the kind that is most frequent in their pattern,
     and don't overlap others. Null and empty texts have no spans.
     """
@@ -163,8 +190,11 @@ def find_personal_data(documents: DataFrame, keep: list[str], text_column: str =
     found = rows.mapInArrow(scan, f"row {rows.schema['row'].dataType.simpleString()}, base array<{_SPAN}>, fills array<{_FILL}>")
     found = store(found.withColumn("number", F.monotonically_increasing_id()), "fixed-formats")
     fills = found.select("number", F.explode("fills").alias("f")).select("number", "f.*")
-    patterns = _confident_patterns(fills, config)
-    added = fills.where("NOT seed").drop("kind").join(patterns, "pattern").groupBy("number", "start", "end").agg(F.mode("kind", True).alias("kind"))
+    patterns, revealed = _bootstrap(fills, config)
+    candidates = fills.where("NOT seed").drop("kind")
+    added = candidates.join(patterns, "pattern").select("number", "start", "end", "kind").unionByName(
+        candidates.join(revealed, "filler").select("number", "start", "end", "kind"))
+    added = added.groupBy("number", "start", "end").agg(F.mode("kind", True).alias("kind"))
     added = added.groupBy("number").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added"))
     rank = "locate(a.kind, 'email ip card phone') - locate(b.kind, 'email ip card phone')"
     merged = "array_sort(concat(base, coalesce(added, array())), (a, b) -> CASE WHEN a.start <> b.start THEN a.start - b.start ELSE " + rank + " END)"

@@ -129,6 +129,16 @@ def test_contexts_reveal_unknown_formats(spark):
     assert [(s.kind, texts[40][s.start : s.end]) for s in found[40].spans] == [(KINDS[0], "anna77#x")] and found[40].base == [] == found[41].spans
 
 
+def test_found_identifiers_reveal_further_contexts(spark):
+    # All addresses and numbers are made up.
+    texts = [f"text {k} please write to name{k}@x.example today" for k in range(40)]
+    texts += [f"please write to cust-{k}00 today" for k in range(6)] + [f"the invoice of cust-{k}00 is due" for k in range(6)]
+    texts += ["the invoice of cust-99999 is due", "cust-300", "room 1234567 is free"]
+    found = {r.row.doc_id: r for r in find_personal_data(_frame(spark, texts), ["doc_id"]).collect()}
+    shown = [[texts[k][s.start : s.end] for s in found[k].spans] for k in range(40, len(texts))]
+    assert shown == [[f"cust-{k}00"] for k in range(6)] * 2 + [["cust-99999"], ["cust-300"], []]
+
+
 def _made_up(draw, syllables, count):
     return " ".join("".join(draw.choices(syllables, k=3)) for _ in range(count))
 
