@@ -32,12 +32,15 @@ SOURCE_GROWTH = 32
 class PassageConfig:
     """Passages have ``least_words`` words or more; shingles have ``width`` words.
     Windows of ``functions`` hash functions are compared, of which ``agree``
-    two texts must share. Passages are reported at a Jaccard similarity of ``similarity``."""
+    two texts must share. Passages are reported at a Jaccard similarity of ``similarity``.
+
+    With eight functions, two of which must agree, about 0.01% of the pairs of passages with a similarity of 0.8 share too
+    few signatures to be compared, and fewer than one in a million with 0.9."""
 
     least_words: int = 50
     width: int = 5
     similarity: float = 0.8
-    functions: int = 4
+    functions: int = 8
     agree: int = 2
 
     @property

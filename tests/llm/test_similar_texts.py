@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import defaultdict
+from math import comb
 
 import numpy as np
 import pytest
@@ -106,6 +107,12 @@ def test_repeated_passages_are_found_and_others_left_alone(spark):
     assert all(r.end - r.start == 55 and r.similarity == 1 for r in exact)
 
 
+def test_similar_passages_rarely_share_too_few_signatures():
+    config, similarity = PassageConfig(), 0.8
+    missed = sum(comb(config.functions, k) * similarity**k * (1 - similarity) ** (config.functions - k) for k in range(config.agree))
+    assert missed < 0.0002
+
+
 def test_another_copy_of_a_line_breaks_up_no_passage():
     draw = np.random.default_rng(5)
     new = lambda count: draw.integers(0, 2**63, count, dtype=np.uint64)
