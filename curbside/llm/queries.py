@@ -14,8 +14,10 @@ from curbside.llm.packing import shard_by_size
 from curbside.llm.passages import repeated_passages
 from curbside.llm.personal_data import find_personal_data, spans_text
 from curbside.llm.quality import judge_quality
+from curbside.llm.search import search_texts
 from curbside.llm.set_join import JoinConfig, similar_texts
 from curbside.llm.storage import read_documents
+from curbside.llm.suffix_tree import fit_suffix_tree, score_texts
 from curbside.llm.token_counts import count_tokens
 from curbside.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -105,3 +107,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = identify_languages(documents, fit_languages(learned), keep=["doc_id"])
     found = found.select("row.doc_id", "language", "score")
     return found.select("doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is by a language model that learns from four fifths of them, and by single words alone."""
+    documents = read_documents(spark, data_dir)
+    held_out = F.coalesce(_fold(5) == 1, F.lit(False))
+    model = fit_suffix_tree(documents, learn=~held_out)
+    scored = score_texts(documents, model, keep=["doc_id"]).select("row.doc_id", "n_tokens", "n_known", "base_score", "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by weighted words."""
+    benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
+    return search_texts(read_documents(spark, data_dir), benchmark).withColumnRenamed("id", "doc_id")
