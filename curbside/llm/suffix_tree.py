@@ -27,15 +27,15 @@ END = 0x0A
 #: A word is frequent if it makes up one of so many tokens, so there are never more frequent words than this.
 FREQUENT = 1 << 20
 #: Entries of the tree that are sent to the workers at once (12 bytes each). A larger tree takes several passes.
-BLOCK_ENTRIES = 4_000_000
+BLOCK_ENTRIES = 5_000_000
 
 #: How much a context's suffix counts in its smoothed shares: as many occurrences for each distinct byte that followed the context.
 SMOOTHING = 5
 
 _GRAM, _WORD, _UNSEEN_WORD = 0, 1, 2
 _CONTEXT = 1 << 59  # marks the entry of a context itself
-_SLICE_BYTES = 8 << 20
-_CHUNK = 1 << 21
+_SLICE_BYTES = 4 << 20
+_CHUNK = 1 << 19
 _built: dict[str, object] = {}
 
 
@@ -114,7 +114,9 @@ def _count_all(documents: DataFrame, learn: Column, text_column: str) -> DataFra
                 spelling = Spelling(Texts.of(part["text"]))
                 found.append((kind, *_count(np.sort(np.append(spelling.words, np.zeros(len(part), np.uint64))))))
                 if kind == _WORD:
-                    found += [(_GRAM, *_count(np.sort(grams[spelling.scored[at : at + len(grams)]]))) for at, grams in spelling.grams()]
+                    grams = np.concatenate([part[spelling.scored[at : at + len(part)]] for at, part in spelling.grams()])
+                    grams.sort()
+                    found.append((_GRAM, *_count(grams)))
             for kind, keys, counts in found:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], ["kind", "key", "n"])
@@ -153,11 +155,14 @@ def _grow(grams: DataFrame, nats: float) -> tuple[np.ndarray, DataFrame]:
         kept = F.col("gain") - F.col("total") * F.log("total") > nats * F.col("kinds")
         of_suffix = SMOOTHING * F.col("kinds")
         smoothed = (F.col("n") + of_suffix * F.col("expected")) / (F.col("total") + of_suffix)
-        level = store(counted.select("key", "context", "total", "kinds", kept.alias("kept"), F.when(kept, smoothed).otherwise(F.col("expected")).alias("expected")), f"tree-{length}")
+        level = counted.select(
+            "key", F.when(kept, smoothed).otherwise(F.col("expected")).cast("float").alias("expected"),
+            F.when(kept, F.log10(of_suffix / (F.col("total") + of_suffix))).cast("float").alias("weight"))
+        level = store(level if length < DEPTH else level.where("weight IS NOT NULL"), f"tree-{length}")
         above = level.select(F.col("key").alias("suffix"), "expected")
-        kept = level.where("kept")
-        own = kept.select((F.col("context") + _CONTEXT).alias("key"), F.log10(of_suffix / (F.col("total") + of_suffix)).alias("value")).distinct()
-        both = kept.select("key", F.log10("expected").alias("value")).unionByName(own).withColumn("key", F.col("key") + (length << 56))
+        kept = level.where("weight IS NOT NULL")
+        own = kept.select((F.shiftright("key", 8) + _CONTEXT).alias("key"), F.col("weight").alias("value")).distinct()
+        both = kept.select("key", F.log10("expected").cast("float").alias("value")).unionByName(own).withColumn("key", F.col("key") + (length << 56))
         entries = both if entries is None else entries.unionByName(both)
     return root, entries
 
@@ -178,7 +183,7 @@ class SuffixTreeModel:
         return self.tokens + 0.5 * (self.vocabulary + 1)
 
 
-def fit_suffix_tree(documents: DataFrame, learn: Column | None = None, text_column: str = "text", nats: float = 1.0) -> SuffixTreeModel:
+def fit_suffix_tree(documents: DataFrame, learn: Column | None = None, text_column: str = "text", nats: float = 1.5) -> SuffixTreeModel:
     """Learn from the whole texts of all rows for which ``learn`` is true (all by default).
 
     Words are what white space separates, A-Z in lower case; each text has an end as one more token. A context is
@@ -198,7 +203,7 @@ class Table:
     """Looks up the values of 64-bit keys; keys that are equal in their place go to the next free one."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.bits = max(int(2 * len(keys)).bit_length(), 4)
+        self.bits = max(int(1.6 * len(keys)).bit_length(), 4)
         self.keys = np.full(1 << self.bits, -1, dtype=np.int64)
         self.values = np.zeros(1 << self.bits, dtype=np.float32)
         places, rest = self._place(keys), np.arange(len(keys))
@@ -257,7 +262,7 @@ def _scan(frame: DataFrame, model: SuffixTreeModel, entries: DataFrame, block: i
     last = block == blocks - 1
     context = frame.sparkSession.sparkContext
     tree = entries.toArrow()
-    tree = context.broadcast((tree["key"].to_numpy(), tree["value"].to_numpy().astype(np.float32)))
+    tree = context.broadcast((tree["key"].to_numpy(), tree["value"].to_numpy()))
     words = model.words.where(F.col("everywhere") * FREQUENT >= model.all_tokens).select("key", "n").toArrow() if last else None
     frequent = context.broadcast((words["key"].to_numpy(), words["n"].to_numpy())) if last else None
     root, total = model.root, model.total()
@@ -280,7 +285,7 @@ def _scan(frame: DataFrame, model: SuffixTreeModel, entries: DataFrame, block: i
                 add_up = lambda values: np.bincount(owner[frequently], weights=values[place], minlength=len(batch))
                 columns["n_tokens"] = pa.array(sizes, pa.int64())
                 columns["n_known"] = pa.array(add_up(counts > 0).astype(np.int64))
-                columns["base_score"] = pa.array(add_up(weights))
+                columns["base_score"] = pa.array(add_up(weights), pa.float64())
                 columns["rare"] = list_array(tokens[~frequently], np.bincount(owner[~frequently], minlength=len(batch)), pa.int64())
             yield pa.RecordBatch.from_arrays([columns[name] for name in names], names)
 
@@ -304,7 +309,7 @@ def score_texts(documents: DataFrame, model: SuffixTreeModel, keep: list[str], t
     ship_package(documents.sparkSession)
     frame = documents.select(F.monotonically_increasing_id().alias("number"), F.struct(*keep).alias("row"), F.col(text_column).alias("text"), F.lit(0.0).alias("score"))
     size = model.entries.count()
-    blocks = 1 + 2 * size // block_entries if size > block_entries else 1
+    blocks = max(-(-size // block_entries), 1)
     for block in range(blocks):
         # Contexts of one byte belong to every block.
         short = F.shiftright("key", 56).bitwiseAND(7) == 1
