@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +54,27 @@ def cmd_ingest_incremental(spark, args):
     incremental_ingest(spark, w.trips, w.regions, args.store, args.batch, args.max_batches)
 
 
+def cmd_ingest_months(spark, args):
+    from curbside.plans.ingest import ingest_month_files
+    ingest_month_files(spark, args.files, _workload(spark, args).regions, args.output)
+
+
+def cmd_backtest(spark, args):
+    from curbside.plans.evaluation import backtest
+    found = backtest(_workload(spark, args).clean(), args.split, k=args.k)
+    found.write.mode("overwrite").parquet(args.output)
+
+
+def cmd_export_band_layers(spark, args):
+    from curbside.plans.band_layers import outline_layer, segment_bands, write_band_layers
+    from curbside.plans.hotspots import band_hotspots
+    w = _workload(spark, args)
+    layers, fit = segment_bands(w.clean(), k=args.k)
+    write_band_layers(layers.unionByName(outline_layer(band_hotspots(w))), f"{args.output}/layers", args.files)
+    costs = [(int(band), float(cost.sum())) for (band,), cost in sorted(fit.costs.items())]
+    spark.createDataFrame(costs, "band int, cost double").coalesce(1).write.mode("overwrite").json(f"{args.output}/costs")
+
+
 def cmd_quarantine(spark, args):
     from curbside.plans.cleaning import rejected_trips, write_quarantine
     write_quarantine(rejected_trips(_workload(spark, args)), args.output)
@@ -145,6 +167,27 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--max-batches", type=int, default=None)
     p.set_defaults(fn=cmd_ingest_incremental)
 
+    p = sub.add_parser("ingest-months", help="clean published monthly CSV files into a store, partitioned by pickup month")
+    _inputs(p, "regions")
+    p.add_argument("--files", required=True, help="folder holding the CSV files, or a pattern")
+    p.add_argument("--output", required=True)
+    p.set_defaults(fn=cmd_ingest_months)
+
+    p = sub.add_parser("backtest", help="mine hotspots on earlier trips and count what they capture of later ones")
+    _inputs(p, "trips", "regions")
+    p.add_argument("--clean-table", help="stored clean table (ingest output table/) to use instead of raw trips")
+    p.add_argument("--split", type=datetime.fromisoformat, default=datetime(2016, 7, 1), help="first moment of the later trips")
+    p.add_argument("--output", required=True)
+    p.add_argument("--k", type=int, default=1000)
+    p.set_defaults(fn=cmd_backtest)
+
+    p = sub.add_parser("export-band-layers", help="centres, labelled pickups and hotspot outlines per four-hour band")
+    _inputs(p, "trips", "regions")
+    p.add_argument("--output", required=True)
+    p.add_argument("--k", type=int, default=30)
+    p.add_argument("--files", type=int, default=1, help="text files for each layer and band")
+    p.set_defaults(fn=cmd_export_band_layers)
+
     p = sub.add_parser("quarantine", help="rejected trip rows with their first failed rule")
     _inputs(p, "trips", "regions")
     p.add_argument("--output", required=True)

@@ -116,7 +116,7 @@ def build_strip_index(regions: DataFrame, strip_deg: float) -> DataFrame:
     )
 
 
-def _touches(e: Column, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
+def box_touches(e: Column, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
     """Might edge e meet the box [x0, x1] x [y0, y1]? Never false when it does."""
     in_x = (F.least(e["x1"], e["x2"]) <= x1) & (F.greatest(e["x1"], e["x2"]) >= x0)
     in_y = (F.least(e["y1"], e["y2"]) <= y1) & (F.greatest(e["y1"], e["y2"]) >= y0)
@@ -173,7 +173,7 @@ def build_cell_index(regions: DataFrame, index: "RegionIndex", cell_deg: float,
         F.struct((F.col("cx") + i).alias("cx"), (F.col("cy") + j).alias("cy"))
         for i in (-1, 0, 1) for j in (-1, 0, 1)])).alias("k")).select("e", "k.cx", "k.cy")
     box = [F.col("cx") * cl - m, F.col("cy") * cl - m, (F.col("cx") + 1) * cl + m, (F.col("cy") + 1) * cl + m]
-    boundary = touched.where(_touches(F.col("e"), *box)).select("cx", "cy").distinct()
+    boundary = touched.where(box_touches(F.col("e"), *box)).select("cx", "cy").distinct()
     grid = regions.sparkSession.range(nx * ny).select(
         (F.col("id") % nx + cx0).alias("cx"), (F.floor(F.col("id") / nx) + cy0).alias("cy"))
     clear = grid.join(boundary, ["cx", "cy"], "left_anti")

@@ -265,3 +265,62 @@ def fit_kmeans(points: DataFrame, group_cols: list[str], start: dict, max_moves:
         for attr in ("centres", "counts", "costs", "iterations"):
             getattr(result, attr).update(getattr(big, attr))
     return result
+
+
+def fit_until_settled(points: DataFrame, group_cols: list[str], start: dict, gain: float = 0.01, moves: int = 10) -> KMeansResult:
+    """K-means per group, until ``moves`` further moves lower no group's summed squared distance by the share ``gain``."""
+    result = fit_kmeans(points, group_cols, start, moves)
+    while True:
+        further = fit_kmeans(points, group_cols, result.centres, moves)
+        settled = all(further.costs[g].sum() >= (1 - gain) * result.costs[g].sum() for g in result.centres)
+        result = further
+        if settled:
+            return result
+
+
+def _chosen_starts(places: np.ndarray, weights: np.ndarray, k: int, draw: np.random.Generator) -> np.ndarray:
+    """``k`` of the weighted places, each drawn by its squared distance to those before."""
+    if len(places) <= k:
+        return places
+    chosen = [int(draw.choice(len(places), p=weights / weights.sum()))]
+    d2 = ((places - places[chosen[0]]) ** 2).sum(axis=1)
+    while len(chosen) < k:
+        share = weights * d2
+        chosen.append(int(draw.choice(len(places), p=share / share.sum())))
+        d2 = np.minimum(d2, ((places - places[chosen[-1]]) ** 2).sum(axis=1))
+    return places[np.sort(chosen)]
+
+
+def spread_starts(points: DataFrame, group_cols: list[str], k: int, seed: int, rounds: int = 4) -> dict:
+    """Up to ``k`` starting centres per group that lie apart from each other; all distinct points if they are fewer.
+
+    Each round draws about 2k points of a group at once, the likelier the farther they are from those drawn before (by
+    squared distance), so a few passes replace k. The driver holds only what was drawn, weighs it by how many points are
+    nearest to it, and picks k by the same rule. ``points`` has columns x and y without nulls.
+    """
+    spark = points.sparkSession
+    # k + 1 distinct points tell a small group, whose points are all taken.
+    few = {g: found for g, found in hashed_starts(points, group_cols, k + 1, seed).items()}
+    drawn = {g: {tuple(map(float, found[0]))} for g, found in few.items() if len(found) > k}
+    result = {g: found for g, found in few.items() if len(found) <= k}
+
+    def near() -> DataFrame:
+        rows = [(*g, [(x, y) for x, y in sorted(places)]) for g, places in drawn.items()]
+        schema = T.StructType([points.schema[c] for c in group_cols] + [T.StructField("drawn", _CENTRES)])
+        return points.join(F.broadcast(spark.createDataFrame(rows, schema)), group_cols).withColumn("near", nearest_of(F.col("drawn"), F.col("x"), F.col("y")))
+
+    for turn in range(rounds if drawn else 0):
+        judged = near()
+        costs = judged.groupBy(*group_cols).agg(F.sum("near.d2").alias("cost"))
+        chance = F.pmod(F.xxhash64(F.lit(seed), F.lit(turn), "x", "y"), F.lit(1 << 40)) / float(1 << 40)
+        picked = judged.join(F.broadcast(costs), group_cols).where(chance * F.col("cost") < 2 * k * F.col("near.d2")).select(*group_cols, "x", "y").distinct()
+        for row in picked.collect():
+            drawn[tuple(row[c] for c in group_cols)].add((row["x"], row["y"]))
+    if drawn:
+        weights = {(*(row[c] for c in group_cols), row["cluster"]): row["n"]
+                   for row in near().groupBy(*group_cols, F.col("near.cluster").alias("cluster")).agg(F.count("*").alias("n")).collect()}
+        for g, places in drawn.items():
+            found = np.array(sorted(places))
+            weight = np.array([weights.get((*g, number), 0) for number in range(len(found))], dtype=float)
+            result[g] = _chosen_starts(found, weight, k, np.random.default_rng(seed))
+    return result

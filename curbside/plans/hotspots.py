@@ -256,7 +256,11 @@ def mine_hotspots_from_clean(clean: DataFrame, k: int = 1000, seed: int = DEFAUL
 def mine_band_hotspots(spark: SparkSession, data_dir: str, k: int = 1000, fraction: float = BAND_SAMPLE_FRACTION,
                        seed: int = DEFAULT_SEED, n: int = TOP_N) -> DataFrame:
     """Sample 0.5% of trips, fit a mixture per band and keep its ten best hulls."""
-    w = Workload(spark, data_dir)
+    return band_hotspots(Workload(spark, data_dir), k, fraction, seed, n)
+
+
+def band_hotspots(w: Workload, k: int = 1000, fraction: float = BAND_SAMPLE_FRACTION, seed: int = DEFAULT_SEED, n: int = TOP_N) -> DataFrame:
+    """The ``n`` best scored hulls of each band's mixture, fitted on a sample of the workload's trips."""
     pts = _band_gid_points(w.clean_of(sample_rows(w.trips, fraction, seed)))
     return mine_hotspots(pts, ["band"], k, seed).where(F.col("rank") <= n)
 

@@ -20,6 +20,7 @@ from curbside.functions.geometry import (
 from curbside.operators.ids import stable_ids
 from curbside.plans.context import Workload
 from curbside.schema import RECOMMENDATION_SCHEMA
+from curbside.session import stored
 from curbside.sources.regions import region_vertices
 
 TOP_N = 10
@@ -31,15 +32,8 @@ def _bad_vertex(v) -> F.Column:
     return (v.isNull()) | (F.size(v) < 2) | v[0].isNull() | v[1].isNull() | F.isnan(v[0]) | F.isnan(v[1])
 
 
-def judge_hotspots(mined: DataFrame) -> DataFrame:
-    """Distinct rows of the latest run per slot, with ring and reject reason.
-
-    reason is null for rows that are published.
-    """
-    distinct = mined.dropDuplicates()
-    latest = distinct.groupBy("weekday", "hour").agg(F.max("run_at").alias("_latest"))
-    current = (distinct.join(latest, ["weekday", "hour"])
-               .where(F.col("run_at") == F.col("_latest")).drop("_latest"))
+def with_reject_reason(hotspots: DataFrame) -> DataFrame:
+    """Add the closed ``ring`` and the ``reason`` why a row can't be published, null when it can."""
     ring = close_ring(pairs_to_ring("vertices"))
     reason = (
         F.when(F.col("score").isNull() | F.isnan("score"), F.lit("null_score"))
@@ -48,7 +42,16 @@ def judge_hotspots(mined: DataFrame) -> DataFrame:
         .when(F.exists("vertices", _bad_vertex), F.lit("bad_vertex"))
         .when(is_degenerate(ring), F.lit("degenerate_outline"))
     )
-    return current.withColumn("ring", ring).withColumn("reason", reason)
+    return hotspots.withColumn("ring", ring).withColumn("reason", reason)
+
+
+def judge_hotspots(mined: DataFrame) -> DataFrame:
+    """Distinct rows of the latest run per slot, with ring and reject reason."""
+    distinct = mined.dropDuplicates()
+    latest = distinct.groupBy("weekday", "hour").agg(F.max("run_at").alias("_latest"))
+    current = (distinct.join(latest, ["weekday", "hour"])
+               .where(F.col("run_at") == F.col("_latest")).drop("_latest"))
+    return with_reject_reason(current)
 
 
 def publishable(judged: DataFrame) -> DataFrame:
@@ -66,16 +69,20 @@ def published_frame(mined: DataFrame) -> DataFrame:
 def write_published(published: DataFrame, weekdays: DataFrame, path: str) -> None:
     """Store partitioned by weekday, replacing exactly the ``weekdays``.
 
-    Each of them gets one row without an id, so that a weekday that has no valid hotspot any more is
-    replaced too. ``read_published`` leaves these rows out.
+    Weekdays that have no valid hotspot any more leave the table: it is then written anew from a copy of the others, as
+    overwriting single partitions can't empty one.
     """
-    marks = weekdays.where(F.col("weekday").between(0, 6)).select("weekday").distinct()
-    (published.unionByName(marks, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("weekday").parquet(path))
+    spark = published.sparkSession
+    published.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("weekday").parquet(path)
+    replaced = weekdays.select("weekday").distinct().join(published.select("weekday").distinct(), "weekday", "left_anti")
+    table = spark.read.schema(RECOMMENDATION_SCHEMA).parquet(path)
+    if not table.join(replaced, "weekday", "left_semi").isEmpty():
+        others = stored(table.join(replaced, "weekday", "left_anti"), "other-weekdays")
+        others.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("weekday").parquet(path)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).where("id IS NOT NULL").select(*RECOMMENDATION_SCHEMA.names)
+    return spark.read.schema(RECOMMENDATION_SCHEMA).parquet(path).select(*RECOMMENDATION_SCHEMA.names)
 
 
 def publish_to(spark: SparkSession, mined: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
@@ -115,7 +122,7 @@ def hotspot_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_at", "weekday", "hour", "n",
         F.col("score").isNull().alias("null_score"),
         is_degenerate(ring).alias("degenerate"),
-        (F.element_at("vertices", 1) == F.element_at("vertices", -1)).alias("closed"),
+        (F.get("vertices", F.lit(0)) == F.get("vertices", F.size("vertices") - 1)).alias("closed"),
     )
     return flagged.groupBy("run_at").agg(
         F.sum("n").cast("bigint").alias("rows"),

@@ -30,6 +30,9 @@ TRIP_SCHEMA = T.StructType([
 
 TRIP_COLUMNS = [f.name for f in TRIP_SCHEMA.fields]
 
+# Published monthly files have neither record ids nor arrival times.
+MONTH_FILE_SCHEMA = T.StructType([f for f in TRIP_SCHEMA.fields if f.name not in ("trip_id", "received_at")])
+
 # Columns added by enrichment, in output order.
 DERIVED_COLUMNS = ["inside", "trip_time", "weekday", "hour", "score"]
 CLEAN_COLUMNS = TRIP_COLUMNS + DERIVED_COLUMNS

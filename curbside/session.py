@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 
@@ -42,6 +42,13 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/curbside-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """``frame``, written to a new work folder and read back, so that later steps don't compute it again."""
+    path = fresh_work_dir(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per session).
 

@@ -50,6 +50,26 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     return conform(raw, schema)
 
 
+def read_headed_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read all CSV files under ``path``, each by the names in its own header line.
+
+    Files may order their columns differently, or lack some, which are then null. Names match without regard to case and
+    surrounding white space. Files with equal headers are read together, so the plan grows with the number of
+    different headers, not of files; a value that can't be read as its column's type is null.
+    """
+    # One path per published file: a short list.
+    files = [row.path for row in spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path").collect()]
+    reader = spark.read.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(files):
+        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    result = conform(spark.createDataFrame([], T.StructType([])), schema)
+    for header, same in sorted(by_header.items()):
+        if header:
+            result = result.unionByName(conform(reader.csv(same).toDF(*[name.strip().lower() for name in header]), schema))
+    return result
+
+
 def read_trips(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return read_table(spark, path, TRIP_SCHEMA, fmt)
 
