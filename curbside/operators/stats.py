@@ -8,7 +8,7 @@ partial aggregate per task plus a tiny final merge. Degenerate inputs
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.temporal import col
@@ -68,3 +68,21 @@ def simple_fits(points: DataFrame, keys: list[str], x: str = "x", y: str = "y")
         F.when(has_dof, student_t_two_sided_p(one_minus_r2, dof)).alias("p_value"),
         F.when(has_dof, std_err).alias("std_err"),
     )
+
+
+def exact_percentiles(values: DataFrame, keys: list[str], value: str, percents: list[int], width: float) -> DataFrame:
+    """keys, ``percent`` and ``value``: the value whose rank among a group's n sorted ones is ``percent`` * n / 100, rounded up.
+
+    Values are counted in bins of ``width`` first; only the bins that hold a wanted rank are sorted, so a group with a large
+    share of all rows isn't sorted in one task. ``values`` is read twice and has no nulls in ``value``.
+    """
+    binned = values.select(*keys, F.col(value).alias("value"), F.floor(F.col(value) / width).alias("bin"))
+    up_to = Window.partitionBy(*keys).orderBy("bin")
+    counts = binned.groupBy(*keys, "bin").agg(F.count("*").alias("own")).select(
+        *keys, "bin", F.sum("own").over(up_to).alias("last"), F.col("own"), F.sum("own").over(Window.partitionBy(*keys)).alias("n"))
+    wanted = counts.select("*", F.explode(F.array(*map(F.lit, percents))).alias("percent"))
+    place = F.floor((F.col("percent") * F.col("n") + 99) / 100)
+    wanted = wanted.withColumn("place", place - (F.col("last") - F.col("own"))).where(F.col("place").between(1, F.col("own")))
+    sorted_bins = binned.join(wanted.select(*keys, "bin").distinct(), [*keys, "bin"], "left_semi").withColumn(
+        "place", F.row_number().over(Window.partitionBy(*keys, "bin").orderBy("value")))
+    return wanted.join(sorted_bins, [*keys, "bin", "place"]).select(*keys, "percent", "value")

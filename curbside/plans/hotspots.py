@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from curbside.functions.numeric import ScoreWeights, trip_score
 from curbside.functions.temporal import band_label, hour_band
 from curbside.operators.hulls import convex_hulls
 from curbside.operators.kmeans import fit_kmeans, hashed_starts, nearest_fixed, nearest_of
 from curbside.operators.mixture import PARAMS_SCHEMA, MixtureParams, fit_mixtures, label_points, params_rows
 from curbside.operators.sampling import sample_rows
 from curbside.plans.context import Workload
+from curbside.plans.revenue import binned_fits
+from curbside.session import stored
 
 # Default model centres as (lng, lat), cluster indices 0 to 5.
 DEFAULT_CENTRES = [
@@ -88,6 +91,30 @@ def fixed_centre_band_hotspots(spark: SparkSession, data_dir: str, n: int = TOP_
     return score_and_outline(a, ["band"]).where(F.col("rank") <= n)
 
 
+def current_weights(clean: DataFrame) -> ScoreWeights:
+    """Score weights from the trips at hand: how steeply the summed revenue of a feature's bins changes with it, 0 when unknown."""
+    slopes = {row.feature: abs(row.slope or 0.0) for row in binned_fits(clean).select("feature", "slope").collect()}
+    return ScoreWeights(slopes.get("trip_time", 0.0), slopes.get("trip_distance", 0.0), slopes.get("passenger_count", 0.0))
+
+
+def rescored(clean: DataFrame, weights: ScoreWeights, centres=DEFAULT_CENTRES) -> DataFrame:
+    """Each slot's hotspots under fixed centres, with their usual score and rank and those by other ``weights``."""
+    near = nearest_fixed(centres, F.col("pickup_longitude"), F.col("pickup_latitude"))
+    slot = ["weekday", "hour"]
+    labelled = clean.select(*slot, near["cluster"].alias("cluster"), "pickup_longitude", "pickup_latitude", "score",
+                            trip_score("trip_time", "trip_distance", "passenger_count", weights).alias("new_score"))
+    anew = labelled.groupBy(*slot, "cluster").agg(F.sum("new_score").alias("new_score"))
+    rank = F.row_number().over(Window.partitionBy(*slot).orderBy(F.desc("new_score"), "cluster"))
+    return score_and_outline(labelled, slot).join(anew, [*slot, "cluster"]).select(
+        *slot, "cluster", "score", "rank", "new_score", rank.alias("new_rank"))
+
+
+def rescore_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the score weights anew from the current trips and rank each slot's hotspots by them, beside the old ranking."""
+    clean = stored(Workload(spark, data_dir).clean(), "clean-trips")
+    return rescored(clean, current_weights(clean))
+
+
 def zone_pickup_hulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convex hull, trips and summed score of the clean pickups of each zone code."""
     clean = Workload(spark, data_dir).clean().where(F.col("pickup_location_id").isNotNull())
@@ -209,13 +236,13 @@ def fit_group_mixtures(points: DataFrame, k: int, seed: int, max_rounds: int = 1
 def _slot_points(clean: DataFrame) -> DataFrame:
     return clean.select((F.col("weekday") * 24 + F.col("hour")).cast("bigint").alias("gid"),
                         F.col("pickup_longitude").alias("x"), F.col("pickup_latitude").alias("y"),
-                        "weekday", "hour", "trip_id", "pickup_longitude", "pickup_latitude", "score")
+                        "weekday", "hour", "pickup_longitude", "pickup_latitude", "score")
 
 
 def _band_gid_points(clean: DataFrame) -> DataFrame:
     return clean.select(hour_band("hour").cast("bigint").alias("gid"),
                         F.col("pickup_longitude").alias("x"), F.col("pickup_latitude").alias("y"),
-                        hour_band("hour").alias("band"), "trip_id", "pickup_longitude", "pickup_latitude",
+                        hour_band("hour").alias("band"), "pickup_longitude", "pickup_latitude",
                         "score")
 
 
@@ -237,10 +264,15 @@ def fit_band_mixtures(spark: SparkSession, data_dir: str, k: int = 1000, fractio
 
 
 def mine_hotspots(points: DataFrame, keys: list[str], k: int, seed: int) -> DataFrame:
-    """Fit a mixture per group on all its trips, label every trip, score and outline each cluster."""
+    """Fit a mixture per group on all its trips, label every trip, score and outline each cluster.
+
+    The points are stored before the first of many passes over them, and the labels before scores and outlines are
+    taken from them, so trips are cleaned and labelled once.
+    """
+    points = stored(points, "pickups")
     fit, _params = fit_group_mixtures(points, k, seed)
-    labelled = label_points(points, fit.params, [*keys, "trip_id", "pickup_longitude", "pickup_latitude", "score"])
-    return score_and_outline(labelled, keys)
+    labelled = label_points(points, fit.params, [*keys, "pickup_longitude", "pickup_latitude", "score"])
+    return score_and_outline(stored(labelled, "labelled-pickups"), keys)
 
 
 def mine_slot_hotspots(spark: SparkSession, data_dir: str, k: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
