@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curbside.llm import crf
 from curbside.llm.labelled import sample_rows
-from curbside.llm.words import Texts, slices
+from curbside.llm.words import Texts, slices, with_texts
 from curbside.session import ship_package
 
 #: What a text without a letter is written in.
@@ -22,16 +22,19 @@ UNDETERMINED = "und"
 @dataclass
 class LanguageModel:
     languages: list[str]
-    chain: crf.ChainModel
+    chain: crf.ChainModel | None
 
 
 def fit_languages(labelled: DataFrame, rows: int = 1500) -> LanguageModel:
     """Learn from about ``rows`` rows with ``text`` and ``label``, the language.
 
     Every word of a text counts as one of its language. Words that are typical of a language form the lexicon.
+    Without any usable row the model knows no language.
     """
     sample = sample_rows(labelled, rows)
     languages = sorted({label for _, label in sample})
+    if not languages:
+        return LanguageModel([], None)
     words = crf.Words.of_sample([text for text, _ in sample])
     labels = np.array([languages.index(label) for _, label in sample], dtype=np.int64)
     tags = np.repeat(labels, np.diff(words.first))
@@ -51,7 +54,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, keep: list[st
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, chain = shared.value.languages, shared.value.chain
-        for batch in slices(batches):
+        for batch in slices(with_texts(batches, text_column)):
             words = crf.Words.of(Texts.of(batch["text"]))
             weight = np.minimum(words.ends - words.starts, 12)
             owner = np.repeat(np.arange(len(batch)), np.diff(words.first))
@@ -64,5 +67,6 @@ def identify_languages(documents: DataFrame, model: LanguageModel, keep: list[st
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(named, pa.string()), pa.array(np.where(known, np.clip(score, 0, 1), 0.0))], ["row", "language", "score"])
 
     text = F.col(text_column)
-    rows = documents.select(F.struct(*keep).alias("row"), text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
+    apart = [] if text_column in keep else [text.alias("text")]
+    rows = documents.select(F.struct(*keep).alias("row"), *apart, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
     return rows.mapInArrow(identify, f"row {rows.schema['row'].dataType.simpleString()}, language string, score double")

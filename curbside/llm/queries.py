@@ -95,8 +95,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity with a model that learns from four fifths of the labelled ones."""
     documents = read_documents(spark, data_dir)
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    learned = documents.select("doc_id", "text").where(_fold(5) != 0).join(labels.where(_fold(5) != 0), "doc_id")
-    scored = score_toxicity(documents, fit_toxicity(learned), keep=["doc_id"]).select("row.doc_id", "score", "toxic_words")
+    model = fit_toxicity(documents.where(_fold(5) != 0), labels=labels)
+    scored = score_toxicity(documents, model, keep=["doc_id"]).select("row.doc_id", "score", "toxic_words")
     return scored.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_words")
 
 

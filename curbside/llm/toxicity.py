@@ -42,14 +42,14 @@ def _logistic(values: np.ndarray, labels: np.ndarray, rounds: int = 30, ridge: f
     return weights
 
 
-def fit_toxicity(labelled: DataFrame, rows: int = 5000) -> ToxicityModel:
-    """Learn from about ``rows`` rows with ``text`` and ``label`` (1 toxic, 0 not).
+def fit_toxicity(labelled: DataFrame, rows: int = 5000, labels: DataFrame | None = None) -> ToxicityModel:
+    """Learn from about ``rows`` rows with ``text`` and ``label`` (1 toxic, 0 not). ``labels`` may hold the labels, by ``doc_id``.
 
     Labels are known for texts only. Words that are typical of toxic texts, or begin like words that are,
     are tagged there as toxic, all others as harmless; the field learns these tags from the words' forms and neighbours. A regression
     on the tags' summary then learns how toxic words make a toxic text.
     """
-    sample = sample_rows(labelled, rows)
+    sample = sample_rows(labelled, rows, labels)
     words = crf.Words.of_sample([text for text, _ in sample])
     labels = np.array([int(label) for _, label in sample], dtype=np.int64)
     owner = np.repeat(np.arange(len(labels)), np.diff(words.first))

@@ -124,6 +124,15 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             start = stop
 
 
+def with_texts(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    """Batches with a column ``text``; where it is missing, the field ``name`` of ``row`` is the text, so that Spark sends it once."""
+    for batch in batches:
+        if "text" not in batch.schema.names:
+            texts = pc.struct_field(batch["row"], [batch.schema.field("row").type.get_field_index(name)])
+            batch = pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
+        yield batch
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray | list[int], kind: pa.DataType) -> pa.Array:
     """An Arrow list column from concatenated values and the length of each list."""
     offsets = np.zeros(len(lengths) + 1, dtype=np.int32)
