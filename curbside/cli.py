@@ -59,12 +59,30 @@ def cmd_ingest_months(spark, args):
     ingest_month_files(spark, args.files, _workload(spark, args).regions, args.output)
 
 
+def cmd_ingest_zones(spark, args):
+    from curbside.plans.placement import ingest_zone_trips
+    w = _workload(spark, args)
+    ingest_zone_trips(w.trips, w.regions, args.output, args.seed)
+
+
 def cmd_backtest(spark, args):
     from curbside.plans.evaluation import backtest
     found = backtest(_workload(spark, args).clean(), args.split, k=args.k)
     found.write.mode("overwrite").parquet(args.output)
 
 
+def cmd_rescore(spark, args):
+    from dataclasses import asdict
+    from curbside.plans.hotspots import current_weights, rescored
+    from curbside.session import stored
+    clean = stored(_workload(spark, args).clean(), "clean-trips")
+    weights = current_weights(clean)
+    names = ["per_minute", "per_mile", "per_passenger"]
+    rows = [(name, asdict(weights)[name]) for name in names]
+    spark.createDataFrame(rows, "weight string, value double").coalesce(1).write.mode("overwrite").parquet(f"{args.output}/weights")
+    rescored(clean, weights).write.mode("overwrite").parquet(f"{args.output}/hotspots")
+
+
 def cmd_export_band_layers(spark, args):
     from curbside.plans.band_layers import outline_layer, segment_bands, write_band_layers
     from curbside.plans.hotspots import band_hotspots
@@ -173,6 +191,12 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--output", required=True)
     p.set_defaults(fn=cmd_ingest_months)
 
+    p = sub.add_parser("ingest-zones", help="give trips without positions one from their pickup zone, and clean all into a store")
+    _inputs(p, "trips", "regions")
+    p.add_argument("--output", required=True)
+    p.add_argument("--seed", type=int, default=1)
+    p.set_defaults(fn=cmd_ingest_zones)
+
     p = sub.add_parser("backtest", help="mine hotspots on earlier trips and count what they capture of later ones")
     _inputs(p, "trips", "regions")
     p.add_argument("--clean-table", help="stored clean table (ingest output table/) to use instead of raw trips")
@@ -181,6 +205,12 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--k", type=int, default=1000)
     p.set_defaults(fn=cmd_backtest)
 
+    p = sub.add_parser("rescore", help="score weights from the current trips, and hotspots ranked by them")
+    _inputs(p, "trips", "regions")
+    p.add_argument("--clean-table", help="stored clean table (ingest output table/) to use instead of raw trips")
+    p.add_argument("--output", required=True)
+    p.set_defaults(fn=cmd_rescore)
+
     p = sub.add_parser("export-band-layers", help="centres, labelled pickups and hotspot outlines per four-hour band")
     _inputs(p, "trips", "regions")
     p.add_argument("--output", required=True)
