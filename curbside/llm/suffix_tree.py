@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
@@ -36,7 +35,6 @@ _GRAM, _WORD, _UNSEEN_WORD = 0, 1, 2
 _CONTEXT = 1 << 59  # marks the entry of a context itself
 _SLICE_BYTES = 4 << 20
 _CHUNK = 1 << 19
-_built: dict[str, object] = {}
 
 
 def _block_of(pair: Column | np.ndarray, blocks: int) -> Column | np.ndarray:
@@ -247,11 +245,17 @@ def _predict(grams: np.ndarray, table: Table, root: np.ndarray) -> np.ndarray:
     return total
 
 
-def _table_of(shared: Broadcast) -> Table:
-    """The lookup table of a broadcast (keys, values), built once in each worker."""
-    if shared.value is not _built.get("of"):
-        _built.update(of=shared.value, table=Table(*shared.value))
-    return _built["table"]
+class SentTable:
+    """Keys and values on their way to the workers. A worker builds the table once, and gives up both then."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self._keys, self._values, self._table = keys, values, None
+
+    def table(self) -> Table:
+        if self._table is None:
+            self._table = Table(self._keys, self._values)
+            self._keys = self._values = None
+        return self._table
 
 
 def _scan(frame: DataFrame, model: SuffixTreeModel, entries: DataFrame, block: int, blocks: int) -> DataFrame:
@@ -262,16 +266,16 @@ def _scan(frame: DataFrame, model: SuffixTreeModel, entries: DataFrame, block: i
     last = block == blocks - 1
     context = frame.sparkSession.sparkContext
     tree = entries.toArrow()
-    tree = context.broadcast((tree["key"].to_numpy(), tree["value"].to_numpy()))
+    tree = context.broadcast(SentTable(tree["key"].to_numpy(), tree["value"].to_numpy()))
     words = model.words.where(F.col("everywhere") * FREQUENT >= model.all_tokens).select("key", "n").toArrow() if last else None
-    frequent = context.broadcast((words["key"].to_numpy(), words["n"].to_numpy())) if last else None
+    frequent = context.broadcast((SentTable(words["key"].to_numpy(), np.arange(len(words))), words["n"].to_numpy())) if last else None
     root, total = model.root, model.total()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table_of(tree)
+        table = tree.value.table()
         if last:
-            counts = frequent.value[1]
-            known_words, weights = Table(frequent.value[0], np.arange(len(counts))), np.log10((counts + 0.5) / total)
+            sent, counts = frequent.value
+            known_words, weights = sent.table(), np.log10((counts + 0.5) / total)
         for batch in slices(batches):
             spelling = Spelling(Texts.of(batch["text"]))
             score = batch["score"].to_numpy() + spelling.sums(lambda grams: _predict(grams, table, root), block, blocks)
