@@ -33,7 +33,8 @@ SMOOTHING = 5
 
 _GRAM, _WORD, _UNSEEN_WORD = 0, 1, 2
 _CONTEXT = 1 << 59  # marks the entry of a context itself
-_SLICE_BYTES = 4 << 20
+#: Grams that a task counts together before it passes them on.
+_HELD_GRAMS = 4 << 20
 _CHUNK = 1 << 19
 
 
@@ -101,23 +102,30 @@ def _count(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _count_all(documents: DataFrame, learn: Column, text_column: str) -> DataFrame:
     """``kind``, ``key`` and ``n``: grams of the texts to learn from, and the words of all, each text's end being the word 0."""
 
+    def rows(kind: int, values: np.ndarray) -> pa.RecordBatch:
+        values.sort()
+        keys, counts = _count(values)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], ["kind", "key", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=_SLICE_BYTES):
+        grams, held = [], 0
+        for batch in slices(batches):
             learned = batch["learn"].to_numpy(zero_copy_only=False)
-            found = []
             for kind, chosen in ((_WORD, learned), (_UNSEEN_WORD, ~learned)):
                 part = batch.filter(pa.array(chosen))
                 if not len(part):
                     continue
                 spelling = Spelling(Texts.of(part["text"]))
-                found.append((kind, *_count(np.sort(np.append(spelling.words, np.zeros(len(part), np.uint64))))))
+                yield rows(kind, np.append(spelling.words, np.zeros(len(part), np.uint64)))
                 if kind == _WORD:
-                    grams = np.concatenate([part[spelling.scored[at : at + len(part)]] for at, part in spelling.grams()])
-                    grams.sort()
-                    found.append((_GRAM, *_count(grams)))
-            for kind, keys, counts in found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], ["kind", "key", "n"])
+                    grams += [found[spelling.scored[at : at + len(found)]] for at, found in spelling.grams()]
+                    held += len(spelling.symbols)
+                    if held >= _HELD_GRAMS:
+                        yield rows(_GRAM, np.concatenate(grams))
+                        grams, held = [], 0
+        if grams:
+            yield rows(_GRAM, np.concatenate(grams))
 
     texts = documents.select(F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text_column).alias("text"))
     counts = texts.mapInArrow(count, "kind tinyint, key long, n long")
