@@ -212,6 +212,10 @@ class Table:
         self.bits = max(int(1.6 * len(keys)).bit_length(), 4)
         self.keys = np.full(1 << self.bits, -1, dtype=np.int64)
         self.values = np.zeros(1 << self.bits, dtype=np.float32)
+        for start in range(0, len(keys), _CHUNK):
+            self._add(keys[start : start + _CHUNK], values[start : start + _CHUNK])
+
+    def _add(self, keys: np.ndarray, values: np.ndarray) -> None:
         places, rest = self._place(keys), np.arange(len(keys))
         while len(rest):
             free = rest[self.keys[places[rest]] == -1]
