@@ -1,11 +1,14 @@
 """Hand-made geometry cases: containment, hulls, distances, closest points, rings."""
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from curbside.functions.geometry import (
     close_ring, closest_point, edges_from_ring, is_degenerate, pairs_to_ring, polygon_wkt, ring_distance_m,
 )
+from curbside.operators import hulls
 from curbside.operators.containment import RegionIndex
 from curbside.operators.hulls import convex_hulls, monotone_chain
 
@@ -97,6 +100,18 @@ def test_monotone_chain_cases():
     assert len(monotone_chain([(1, 1)] * 3)) < 3
 
 
+def test_running_hulls_over_small_batches():
+    rng = np.random.default_rng(2)
+    points = pd.DataFrame({"g": rng.integers(0, 3, 900), "lng": rng.normal(0, 1, 900).round(2), "lat": rng.normal(0, 1, 900).round(2)})
+    points.loc[points["g"] == 2, "lat"] = points["lng"]  # collinear: no hull
+    batches = lambda df, size: (df.iloc[k:k + size] for k in range(0, len(df), size))
+    partial = pd.concat(hulls._partial(["g"])(batches(points, 50)))
+    expected = {g: hulls.hull_of(sub["lng"].to_numpy(), sub["lat"].to_numpy()) for g, sub in points.groupby("g")}
+    assert partial.groupby("g").size().to_dict() == {g: len(hull) for g, hull in expected.items()}
+    rows = pd.concat(hulls._final(["g"])(batches(points.sort_values("g"), 7)))
+    assert {g: [(p["lng"], p["lat"]) for p in ring] for g, ring in zip(rows["g"], rows["vertices"])} == {g: expected[g] for g in (0, 1)}
+
+
 def test_grouped_hulls_match_single_pass(spark):
     import random
     rnd = random.Random(7)

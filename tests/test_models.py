@@ -1,9 +1,11 @@
 """K-means, mixtures, ids and sampling against brute-force versions."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from curbside.operators import mixture
 from curbside.operators.ids import stable_ids
 from curbside.operators.kmeans import lloyd, nearest_fixed
 from curbside.operators.mixture import MixtureParams, em, label_points
@@ -114,6 +116,40 @@ def test_em_matches_brute_force(spark):
     assert len(labels) == len(rows) and {r["cluster"] for r in labels} <= {0, 1, 2}
 
 
+def test_leaving_out_far_components_changes_nothing():
+    rng = np.random.default_rng(3)
+    centres = rng.uniform([-74.05, 40.6], [-73.75, 40.9], (60, 2))
+    xy = centres[rng.integers(0, 60, 4000)] + rng.normal(0, 0.002, (4000, 2))
+    xy[:1500] = xy[0]  # one hot spot
+    wide, narrow = np.eye(2) * 1e-3, np.array([[4e-6, 3e-6], [3e-6, 5e-6]])
+    start = MixtureParams(np.full(60, 1 / 60), centres, np.stack([wide if j % 20 == 0 else narrow for j in range(60)]))
+    terms = mixture._terms(start)
+    full = mixture._log_densities(xy, terms)
+    met = 0
+    for rows, near, _ in mixture._near_components(np.tile(xy, (8, 1)), terms, mixture._NO_SHARE):
+        met += len(rows) * len(near)
+        others = np.setdiff1d(np.arange(60), near)
+        block = full[rows % len(xy)]
+        assert (np.exp(block[:, others] - block.max(axis=1)[:, None]) == 0).all()
+    assert met < 8 * full.size / 2
+    assert (mixture._labels(xy, start) == full.argmax(axis=1)).all()
+    share = np.exp(full - full.max(axis=1)[:, None])
+    share /= share.sum(axis=1)[:, None]
+    sums, _ = mixture._accumulate(xy, start)
+    np.testing.assert_allclose(sums[0], share.sum(axis=0), rtol=1e-9, atol=1e-300)
+
+
+def test_a_partition_gives_one_set_of_sums_for_each_group():
+    class Shared:  # stands in for a broadcast variable
+        value = {g: MixtureParams(np.array([0.5, 0.5]), np.array([[0.0, 0.0], [1.0, 1.0]]), np.tile(np.eye(2), (2, 1, 1))) for g in (1, 2)}
+
+    batch = pd.DataFrame({"gid": [1, 2, 1, 3], "x": [0.0, 1.0, 0.5, 9.0], "y": [0.0, 1.0, 0.5, 9.0]})
+    out = pd.concat(mixture._partition_sums(Shared, True)(iter([batch] * 50)))
+    assert sorted(zip(out["gid"], out["comp"])) == [(g, c) for g in (1, 2) for c in (-1, 0, 1)]
+    assert out[out["comp"] == -1].set_index("gid")["nk"].to_dict() == {1: 100, 2: 50}
+    assert out[out["comp"] >= 0].groupby("gid")["nk"].sum().to_dict() == pytest.approx({1: 100, 2: 50})
+
+
 def test_stable_ids_unique_and_partition_independent(spark):
     rows = [(g, float(i), f"v{i}") for g in range(3) for i in range(200)]
     df = spark.createDataFrame(rows, "g int, s double, v string")
