@@ -1,16 +1,19 @@
 """Find personal data: fixed formats first, then what appears in the contexts that they appear in.
 
-The matches of the fixed formats are seeds. The words around them form patterns, and
-tokens of unknown format that fill the same patterns are candidates. Patterns and
+The matches of the fixed formats are seeds, and so are tokens that look like keys, such as
+long hexadecimal numbers. The words around them form patterns, and tokens of unknown format
+that fill the same patterns are candidates. Patterns and
 candidates score each other in rounds: a pattern is as good as what fills
 it, a candidate as good as the patterns it fills. Candidates in confident
 patterns are personal data too. Those that fill mostly such patterns become seeds
-for further patterns, and are personal data wherever they stand.
+for further patterns, and are personal data wherever they stand. What looks like a key may
+as well be a checksum, so it is a secret only if a confident pattern holds it too.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -24,6 +27,8 @@ from curbside.llm.words import slices
 from curbside.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
+#: Kind of the keys and tokens that contexts tell.
+SECRET = "secret"
 
 # Runs are matched from their first character only and never given back, so time stays linear.
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -32,10 +37,11 @@ _LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvw
 _ADDRESS = re.compile(r"([0-9]++\.[0-9]++\.[0-9]++\.[0-9]++)|[0-9]++")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Candidates of unknown format: tokens with a digit and so many characters.
-_CANDIDATE_SIZES = range(6, 65)
+#: Candidates of unknown format have a digit and at least so many characters; shorter ones are mostly plain numbers.
+_LEAST_CANDIDATE = 6
 _NUMBER = re.compile(r"[0-9]")
-_REST = re.compile(r"\S*")
+_WORD = re.compile(r"\S+")
+_KEY = re.compile(r"(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{32,}")
 _SPAN = "struct<kind:string,start:int,end:int>"
 _FILL = "struct<pattern:string,filler:string,seed:boolean,kind:string,start:int,end:int>"
 
@@ -81,32 +87,61 @@ def fixed_formats(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _pattern(text: str, start: int, end: int) -> list[str]:
-    """Contexts of a place: the two words before it, and the word before with the word behind. Words have a letter."""
-    left, right = text[max(start - 60, 0) : start].lower().split()[-2:], text[end : end + 40].lower().split()[:1]
-    contexts = [[*left, "_"]] * (len(left) == 2) + [[*left[-1:], "_", *right]] * bool(left and right)
-    return [" ".join(words) for words in contexts if all(word == "_" or any(map(str.isalpha, word)) for word in words)]
-
-
-def _candidates(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Tokens with a digit that don't overlap any of the spans, which are sorted by start."""
-    at, waiting = 0, iter([*spans, (len(text) + 1, 0, len(text) + 1)])
-    busy, _, until = next(waiting)
-    while number := _NUMBER.search(text, at):
-        start, end = number.start(), _REST.match(text, number.start()).end()
-        while start > at and not text[start - 1].isspace():
-            start -= 1
-        while until <= start:
-            busy, _, until = next(waiting)
-        if end <= busy and end - start in _CANDIDATE_SIZES:
-            yield start, end
-        at = end
+class _Words:
+    """The words of a text, to look up what stands around a place."""
+
+    def __init__(self, text: str):
+        self.text = text
+        spans = [match.span() for match in _WORD.finditer(text)]
+        self.starts, self.ends = [start for start, _ in spans], [end for _, end in spans]
+
+    def patterns(self, start: int, end: int) -> list[str]:
+        """Contexts of a place: the two words before it, and the word before with the word behind.
+
+        Letters in the place's own word count as a word of their own, other characters there as nothing.
+        A context has a letter, and none of its words is a number.
+        """
+        first, last = bisect_right(self.ends, start), bisect_left(self.starts, end) - 1
+        whole = lambda k: self.text[self.starts[k] : self.ends[k]]
+        lettered = lambda word: any(map(str.isalpha, word))
+        left = [whole(k) for k in range(max(first - 2, 0), first)] + [self.text[self.starts[first] : start]]
+        left = (left if lettered(left[-1]) else left[:-1])[-2:]
+        right = [self.text[end : self.ends[last]]]
+        if not lettered(right[0]):
+            right = [whole(last + 1)] if last + 1 < len(self.starts) else []
+        contexts = [(left, [])] * (len(left) == 2) + [(left[-1:], right)] * bool(left and right)
+        named = lambda words: any(map(lettered, words)) and all(lettered(word) or not _NUMBER.search(word) for word in words)
+        return [" ".join([*before, "_", *behind]).lower() for before, behind in contexts if named(before + behind)]
+
+    def candidates(self, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+        """Words with a digit that don't overlap any of the spans, which are sorted by start; without the punctuation around them."""
+        at, waiting = 0, iter([*spans, (len(self.text) + 1, 0, len(self.text) + 1)])
+        busy, _, until = next(waiting)
+        while number := _NUMBER.search(self.text, at):
+            word = bisect_right(self.ends, number.start())
+            start, at = self.starts[word], self.ends[word]
+            while until <= start:
+                busy, _, until = next(waiting)
+            if at <= busy:
+                end = at
+                while not self.text[start].isalnum():
+                    start += 1
+                while not self.text[end - 1].isalnum():
+                    end -= 1
+                if end - start >= _LEAST_CANDIDATE:
+                    yield start, end
 
 
 def _fills(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     """Seeds and candidates with the patterns that they fill; candidates without any have None."""
-    found = [dict(pattern=p, filler=text[a:b].lower(), seed=True, kind=KINDS[kind], start=a, end=b) for a, kind, b in spans for p in _pattern(text, a, b)]
-    return found + [dict(pattern=p, filler=text[a:b].lower(), seed=False, kind=None, start=a, end=b) for a, b in _candidates(text, spans) for p in _pattern(text, a, b) or [None]]
+    if not spans and not _NUMBER.search(text):
+        return []
+    words = _Words(text)
+    found = [dict(pattern=p, filler=text[a:b].lower(), seed=True, kind=KINDS[kind], start=a, end=b) for a, kind, b in spans for p in words.patterns(a, b)]
+    for a, b in words.candidates(spans):
+        key = _KEY.fullmatch(text, a, b) is not None
+        found += [dict(pattern=p, filler=text[a:b].lower(), seed=key, kind=SECRET if key else None, start=a, end=b) for p in words.patterns(a, b) or [None]]
+    return found
 
 
 @dataclass(frozen=True)
@@ -157,7 +192,8 @@ def _bootstrap(fills: DataFrame, config: BootstrapConfig) -> tuple[DataFrame, Da
     # A pattern keeps the kind that it was first confident of.
     patterns = [found.withColumn("step", F.lit(step)) for step, found in enumerate(patterns)]
     first = reduce(DataFrame.unionByName, patterns).groupBy("pattern").agg(F.min_by("kind", "step").alias("kind"))
-    return first, reduce(DataFrame.unionByName, revealed, none)
+    secrets = edges.where(F.col("kind") == SECRET).select("pattern", "filler").join(first, "pattern").select("filler", "kind").distinct()
+    return first, reduce(DataFrame.unionByName, revealed, none).unionByName(secrets)
 
 
 def spans_text(spans: str) -> Column:
@@ -170,7 +206,7 @@ def find_personal_data(documents: DataFrame, keep: list[str], text_column: str =
 
     Returns the columns ``keep`` in a struct ``row``, ``base`` (spans of the fixed formats) and ``spans`` (those and the
     ones that confident patterns add, there and wherever else they stand). A span has ``kind``, ``start`` and ``end`` in code points, end exclusive; they
-    are sorted by start, then by kind as in ``KINDS``. Added spans have the kind that is most frequent in their pattern,
+    are sorted by start, then by kind as in ``KINDS``, secrets last. Added spans have the kind that is most frequent in their pattern,
     and don't overlap others. Null and empty texts have no spans.
     """
     ship_package(documents.sparkSession)
@@ -191,12 +227,13 @@ def find_personal_data(documents: DataFrame, keep: list[str], text_column: str =
     found = store(found.withColumn("number", F.monotonically_increasing_id()), "fixed-formats")
     fills = found.select("number", F.explode("fills").alias("f")).select("number", "f.*")
     patterns, revealed = _bootstrap(fills, config)
-    candidates = fills.where("NOT seed").drop("kind")
+    candidates = fills.where(F.col("kind").isNull() | (F.col("kind") == SECRET)).drop("kind")
     added = candidates.join(patterns, "pattern").select("number", "start", "end", "kind").unionByName(
         candidates.join(revealed, "filler").select("number", "start", "end", "kind"))
     added = added.groupBy("number", "start", "end").agg(F.mode("kind", True).alias("kind"))
     added = added.groupBy("number").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added"))
-    rank = "locate(a.kind, 'email ip card phone') - locate(b.kind, 'email ip card phone')"
+    order = " ".join([*KINDS, SECRET])
+    rank = f"locate(a.kind, '{order}') - locate(b.kind, '{order}')"
     merged = "array_sort(concat(base, coalesce(added, array())), (a, b) -> CASE WHEN a.start <> b.start THEN a.start - b.start ELSE " + rank + " END)"
     return found.join(added, "number", "left").select("row", "base", F.expr(merged).alias("spans"))
 

@@ -139,6 +139,18 @@ def test_found_identifiers_reveal_further_contexts(spark):
     assert shown == [[f"cust-{k}00"] for k in range(6)] * 2 + [["cust-99999"], ["cust-300"], []]
 
 
+def test_contexts_tell_secrets_from_checksums(spark):
+    # All keys are made up, without runs of digits that could be card numbers.
+    draw = random.Random(5)
+    key = lambda: "".join(draw.choice("0123456789") + draw.choice("abcdef") for _ in range(20))
+    keys = [key() for _ in range(12)] + ["hunter-2-hunter", "x1" * 60]
+    texts = [f'note {"abcdefghijklmn"[k]} token = "{value}"## end' for k, value in enumerate(keys)]
+    texts += [f"{'w' * 90} {'v' * 90} {key()} {word}" for word in ("one", "two", "three")] + [f"again {keys[0]}", "token = 7"]
+    found = {r.row.doc_id: r for r in find_personal_data(_frame(spark, texts), ["doc_id"]).collect()}
+    shown = [[(s.kind, texts[k][s.start : s.end]) for s in found[k].spans] for k in range(len(texts))]
+    assert shown == [[("secret", value)] for value in keys] + [[]] * 3 + [[("secret", keys[0])], []]
+
+
 def _made_up(draw, syllables, count):
     return " ".join("".join(draw.choices(syllables, k=3)) for _ in range(count))
 
