@@ -109,3 +109,31 @@ def test_unicode_white_space_is_trimmed(spark):
                                        "lat string, lng string")
     r = prepare(reqs).first()
     assert (r["hour"], r["weekday"], r["lat"], r["lng"], r["valid"]) == (8, 1, 40.75, -73.99, True)
+
+
+def test_best_hotspots_are_found_beyond_the_first_ones_tried(spark, monkeypatch):
+    """Requests whose best hotspots are out of range get all answers that a search of every hotspot gives."""
+    from curbside.plans import recommend
+
+    monkeypatch.setattr(recommend, "FIRST_TRIED", 3)
+    run = dt.datetime(2016, 3, 1)
+    mined = [(run, 0, 8, float(score), _square(-73.95 - 0.004 * score, 40.75)) for score in range(1, 41)]
+    pub = published_frame(spark.createDataFrame(mined, "run_at timestamp_ntz, weekday int, hour int, score double, vertices array<array<double>>"))
+    places = [(number, 0, 8, 40.75, -73.8 - 0.015 * number) for number in range(20)]
+    req = spark.createDataFrame(places, "request_id long, weekday int, hour int, lat double, lng double")
+    kept = ["request_id", "rank", "id", "lng", "lat"]
+    every = sorted(tuple(row) for row in answers(candidates(req, pub)).select(*kept).collect())
+    assert sorted(tuple(row) for row in recommend.recommend_frame(req, pub).select(*kept).collect()) == every
+    assert {row[0] for row in every} < set(range(20)) and max(row[1] for row in every) == 10
+
+
+def test_first_answers_don_t_measure_every_hotspot(spark, monkeypatch):
+    """A request that found an answer among the best hotspots is not paired with the others."""
+    from curbside.plans import recommend
+
+    monkeypatch.setattr(recommend, "FIRST_TRIED", 2)
+    run = dt.datetime(2016, 3, 1)
+    mined = [(run, 0, 8, float(score), _square(-73.99, 40.75, 0.0001 * score)) for score in range(1, 31)]
+    pub = published_frame(spark.createDataFrame(mined, "run_at timestamp_ntz, weekday int, hour int, score double, vertices array<array<double>>"))
+    req = spark.createDataFrame([(1, 0, 8, 40.75, -73.99)], "request_id long, weekday int, hour int, lat double, lng double")
+    assert [row.score for row in recommend.best_in_range(req, pub, 1).collect()] == [30.0]
