@@ -10,10 +10,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.geometry import EARTH_RADIUS_M, edges_from_pairs, edges_from_ring, ring_distance_m
+from curbside.functions.geometry import EARTH_RADIUS_M, edges_from_pairs
 from curbside.functions.numeric import finite
 from curbside.operators.containment import box_touches
 from curbside.operators.joins import broadcast_if_small
+from curbside.operators.outlines import least_distances
 from curbside.session import stored
 
 METRES_PER_DEGREE = EARTH_RADIUS_M * math.pi / 180
@@ -82,20 +83,18 @@ def nearest_outline_m(points: DataFrame, outlines: DataFrame, keys: list[str]) -
     """
     numbered = points.join(outlines.select(*keys).distinct(), keys, "left_semi")
     open_points = stored(numbered.select(F.monotonically_increasing_id().alias("point"), *keys, "x", "y"), "open-points")
-    shapes = outlines.select(*keys, "min_lng", "min_lat", "max_lng", "max_lat", edges_from_ring("ring").alias("edges"))
+    shapes = outlines.select(*keys, "min_lng", "min_lat", "max_lng", "max_lat", "ring")
     done, reach = None, FIRST_REACH_DEG
     while True:
         everywhere = reach >= 360
         if everywhere:
-            pairs = open_points.join(shapes, keys)
+            best = least_distances(open_points, shapes, keys)
         else:
             c = F.lit(reach)
             span = lambda low, high: F.sequence(F.floor((F.col(low) - c) / c), F.floor((F.col(high) + c) / c))
             cells = shapes.select("*", F.explode(span("min_lng", "max_lng")).alias("cx")).select("*", F.explode(span("min_lat", "max_lat")).alias("cy"))
             keyed = open_points.withColumn("cx", F.floor(F.col("x") / c)).withColumn("cy", F.floor(F.col("y") / c))
-            pairs = keyed.join(cells, [*keys, "cx", "cy"])
-        distance = ring_distance_m(F.col("edges"), F.col("x"), F.col("y"))
-        best = pairs.select("point", distance.alias("d")).groupBy("point").agg(F.min("d").alias("distance_m"))
+            best = least_distances(keyed, cells, [*keys, "cx", "cy"])
         judged = open_points.join(best, "point", "left")
         # A degree of longitude is shortest at the end of the reach that is nearer to a pole.
         shortest = F.cos(F.radians(F.least(F.abs("y") + reach, F.lit(90.0)))) * (METRES_PER_DEGREE * 0.999 * min(reach, 90.0))
