@@ -199,3 +199,16 @@ def test_every_slot_gets_the_same_number_of_components(spark):
     rows = [(g, float(x), float(y)) for g, n in sizes.items() for x, y in rng.normal(size=(n, 2))]
     _fit, params = fit_group_mixtures(spark.createDataFrame(rows, "gid long, x double, y double"), 5, seed=1, max_rounds=2)
     assert {r["gid"]: r["count"] for r in params.groupBy("gid").count().collect()} == {0: 5, 1: 5, 2: 3}
+
+
+def test_many_heavy_groups_are_fitted_side_by_side(spark, monkeypatch):
+    groups = 2 * spark.sparkContext.defaultParallelism
+    rng = np.random.default_rng(5)
+    rows = [(g, float(x), float(y)) for g in range(groups) for x, y in rng.normal(0, 1, (40, 2))]
+    df = spark.createDataFrame(rows, "gid long, x double, y double")
+    start = {g: MixtureParams(np.array([0.5, 0.5]), np.array([[-1.0, 0.0], [1.0, 0.0]]), np.tile(np.eye(2), (2, 1, 1))) for g in range(groups)}
+    whole = em(df, start, max_rounds=4)
+    monkeypatch.setattr(mixture, "em", lambda *_: pytest.fail("a pass over all points for each round"))
+    fit = mixture.fit_mixtures(df, start, max_rounds=4, max_local_cells=1)
+    for g in range(groups):
+        np.testing.assert_allclose(fit.params[g].mean, whole.params[g].mean, rtol=1e-9)
