@@ -4,12 +4,12 @@ Labelling is a single projection: the squared Euclidean distance (raw
 degrees) to every centre is computed with array functions and the smallest
 (d2, index) wins, so ties go to the smaller index.
 
-Lloyd iterations run distributed: each pass joins the points with the
-current centres of their group (a broadcast of groups x k rows, bounded by
-the parameters, not the data) and aggregates count, coordinate sums and
-squared distances per (group, cluster) -- partial aggregates per task, so a
-hot group never lands whole in one task. Only the groups x k summary comes
-back to the driver to move the centres.
+Lloyd iterations run distributed: in each pass every partition compares its
+points with the current centres of their group (a broadcast of groups x k rows,
+bounded by the parameters, not the data) with NumPy and emits count, coordinate
+sums and squared distances per (group, cluster), so a hot group never lands
+whole in one task. Only the groups x k summary comes back to the driver to move
+the centres.
 """
 
 from __future__ import annotations
@@ -17,12 +17,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from curbside.session import ship_package
+
 _CENTRES = T.ArrayType(T.StructType([T.StructField("cx", T.DoubleType()), T.StructField("cy", T.DoubleType())]))
+_SUMS = ["n", "sx", "sy", "cost", "changed"]
+# Points compared with a centre at once, so that they stay in the processor's cache.
+_BLOCK_ROWS = 10_000
 
 
 def nearest_of(centres: Column, x: Column, y: Column) -> Column:
@@ -51,17 +57,48 @@ class KMeansResult:
     iterations: dict       # group -> moves made
 
 
-def _centre_frame(spark, group_cols, group_types, current: dict, previous: dict) -> DataFrame:
-    schema = T.StructType(
-        [T.StructField(c, t) for c, t in zip(group_cols, group_types)]
-        + [T.StructField("cur", _CENTRES), T.StructField("prev", _CENTRES)]
-    )
-    rows = []
-    for g, c in current.items():
-        p = previous.get(g)
-        rows.append((*g, [(float(a), float(b)) for a, b in c],
-                     None if p is None else [(float(a), float(b)) for a, b in p]))
-    return spark.createDataFrame(rows, schema)
+def _nearest(xy: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of each point's nearest centre, of equally near ones the smallest, and the squared distance to it."""
+    x, y = np.ascontiguousarray(xy.T)
+    number, least = np.zeros(len(x), dtype=np.int32), np.full(len(x), np.inf)
+    for begin in range(0, len(x), _BLOCK_ROWS):
+        part = slice(begin, begin + _BLOCK_ROWS)
+        for j, (cx, cy) in enumerate(centres):
+            dx, dy = x[part] - cx, y[part] - cy
+            d2 = dx * dx + dy * dy
+            number[part][d2 < least[part]] = j
+            np.minimum(least[part], d2, out=least[part])
+    return number, least
+
+
+def _groups(pdf: pd.DataFrame, group_cols: list[str], centres: dict):
+    """(group, rows) of each group that has centres."""
+    for group, rows in pdf.groupby(group_cols, sort=False):
+        if group in centres:
+            yield group, rows
+
+
+def _round_sums(points: DataFrame, group_cols: list[str], current: dict, previous: dict) -> DataFrame:
+    """Per (group, cluster): n, sx, sy and cost of the points nearest to it, and how many were nearest to another of the ``previous`` centres."""
+
+    def sums(batches):
+        found = {}
+        for pdf in batches:
+            for group, part in _groups(pdf, group_cols, current):
+                xy, k = part[["x", "y"]].to_numpy(dtype=float), len(current[group])
+                number, d2 = _nearest(xy, current[group])
+                changed = _nearest(xy, previous[group])[0] != number if group in previous else np.ones(len(xy))
+                found[group] = found.get(group, 0.0) + np.stack(
+                    [np.bincount(number, weights=w, minlength=k) for w in (np.ones(len(xy)), xy[:, 0], xy[:, 1], d2, changed)])
+        for group, values in found.items():
+            out = pd.DataFrame(values.T, columns=_SUMS)
+            for place, name in enumerate(group_cols):
+                out.insert(place, name, group[place])
+            out.insert(len(group_cols), "cluster", np.arange(len(out), dtype=np.int32))
+            yield out[out["n"] > 0]
+
+    schema = T.StructType([*[points.schema[c] for c in group_cols], T.StructField("cluster", T.IntegerType()), *[T.StructField(name, T.DoubleType()) for name in _SUMS]])
+    return points.mapInPandas(sums, schema).groupBy(*group_cols, "cluster").agg(*[F.sum(name).alias(name) for name in _SUMS])
 
 
 def lloyd(points: DataFrame, group_cols: list[str], start: dict, max_moves: int = 20,
@@ -75,7 +112,7 @@ def lloyd(points: DataFrame, group_cols: list[str], start: dict, max_moves: int
     centres.
     """
     spark = points.sparkSession
-    group_types = [points.schema[c].dataType for c in group_cols]
+    ship_package(spark)
     pts = points.select(*group_cols, F.col(x).alias("x"), F.col(y).alias("y"))
     cores = spark.sparkContext.defaultParallelism
     if pts.rdd.getNumPartitions() < cores:
@@ -88,17 +125,7 @@ def lloyd(points: DataFrame, group_cols: list[str], start: dict, max_moves: int
     result = KMeansResult({}, {}, {}, {})
     try:
         while current:
-            cent = F.broadcast(_centre_frame(spark, group_cols, group_types, current, previous))
-            joined = pts.join(cent, group_cols)
-            cur = nearest_of(F.col("cur"), F.col("x"), F.col("y"))
-            prev = nearest_of(F.col("prev"), F.col("x"), F.col("y"))
-            changed = F.when(F.col("prev").isNull(), F.lit(1)).when(prev["cluster"] != cur["cluster"], 1).otherwise(0)
-            stats = (joined.select(*group_cols, cur["cluster"].alias("cluster"), cur["d2"].alias("d2"),
-                                   "x", "y", changed.alias("changed"))
-                     .groupBy(*group_cols, "cluster")
-                     .agg(F.count("*").alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-                          F.sum("d2").alias("cost"), F.sum("changed").alias("changed"))
-                     .collect())
+            stats = _round_sums(pts, group_cols, current, previous).collect()
             per_group: dict = {}
             for r in stats:
                 g = tuple(r[c] for c in group_cols)
@@ -168,19 +195,12 @@ def lloyd_one(xy: np.ndarray, start: np.ndarray, max_moves: int = 20):
     prev = None
     moves = 0
 
-    def assign(centres):
-        dx = xy[:, 0:1] - centres[None, :, 0]
-        dy = xy[:, 1:2] - centres[None, :, 1]
-        d2 = dx * dx + dy * dy
-        a = d2.argmin(axis=1)
-        return a, d2[np.arange(len(xy)), a]
-
     while True:
-        a, d2 = assign(c)
+        a, d2 = _nearest(xy, c)
         k = len(c)
         n = np.bincount(a, minlength=k).astype(float)
         cost = np.bincount(a, weights=d2, minlength=k)
-        converged = prev is not None and (assign(prev)[0] == a).all()
+        converged = prev is not None and (_nearest(xy, prev)[0] == a).all()
         if converged or moves >= max_moves or n.sum() == 0:
             return c, n, cost, moves
         sx = np.bincount(a, weights=xy[:, 0], minlength=k)
@@ -201,10 +221,6 @@ def fit_kmeans(points: DataFrame, group_cols: list[str], start: dict, max_moves:
                x: str = "x", y: str = "y", max_local_rows: int = DEFAULT_MAX_LOCAL_ROWS) -> KMeansResult:
     """Lloyd per group: bounded groups whole in one task each, larger groups with
     distributed rounds (``lloyd``). Both follow the same rules."""
-    import pandas as pd
-
-    from curbside.session import ship_package
-
     spark = points.sparkSession
     ship_package(spark)
     pts = points.select(*group_cols, F.col(x).alias("x"), F.col(y).alias("y"))

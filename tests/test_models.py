@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from curbside.operators import mixture
+from curbside.operators import kmeans, mixture
 from curbside.operators.ids import stable_ids
 from curbside.operators.kmeans import lloyd, nearest_fixed
 from curbside.operators.mixture import MixtureParams, em, label_points
@@ -212,3 +212,8 @@ def test_many_heavy_groups_are_fitted_side_by_side(spark, monkeypatch):
     fit = mixture.fit_mixtures(df, start, max_rounds=4, max_local_cells=1)
     for g in range(groups):
         np.testing.assert_allclose(fit.params[g].mean, whole.params[g].mean, rtol=1e-9)
+
+
+def test_nearest_centre_of_equally_near_ones_is_the_smallest():
+    number, d2 = kmeans._nearest(np.array([[0.0, 0.0], [2.0, 0.0], [5.0, 0.0]]), np.array([[1.0, 0.0], [-1.0, 0.0], [3.0, 0.0]]))
+    assert number.tolist() == [0, 0, 2] and d2.tolist() == [1.0, 1.0, 4.0]
