@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 
 from curbside.session import ship_package
 
-_CENTRES = T.ArrayType(T.StructType([T.StructField("cx", T.DoubleType()), T.StructField("cy", T.DoubleType())]))
 _SUMS = ["n", "sx", "sy", "cost", "changed"]
 # Points compared with a centre at once, so that they stay in the processor's cache.
 _BLOCK_ROWS = 10_000
@@ -78,6 +77,20 @@ def _groups(pdf: pd.DataFrame, group_cols: list[str], centres: dict):
             yield group, rows
 
 
+def with_nearest(points: DataFrame, group_cols: list[str], centres: dict) -> DataFrame:
+    """``group_cols``, x and y of the points whose group has centres, with ``cluster`` and ``d2`` of the nearest one."""
+    ship_package(points.sparkSession)
+    rows = points.select(*group_cols, "x", "y")
+
+    def label(batches):
+        for pdf in batches:
+            for group, part in _groups(pdf, group_cols, centres):
+                number, d2 = _nearest(part[["x", "y"]].to_numpy(dtype=float), centres[group])
+                yield part.assign(cluster=number, d2=d2)
+
+    return rows.mapInPandas(label, T.StructType([*rows.schema.fields, T.StructField("cluster", T.IntegerType()), T.StructField("d2", T.DoubleType())]))
+
+
 def _round_sums(points: DataFrame, group_cols: list[str], current: dict, previous: dict) -> DataFrame:
     """Per (group, cluster): n, sx, sy and cost of the points nearest to it, and how many were nearest to another of the ``previous`` centres."""
 
@@ -321,20 +334,18 @@ def spread_starts(points: DataFrame, group_cols: list[str], k: int, seed: int, r
     result = {g: found for g, found in few.items() if len(found) <= k}
 
     def near() -> DataFrame:
-        rows = [(*g, [(x, y) for x, y in sorted(places)]) for g, places in drawn.items()]
-        schema = T.StructType([points.schema[c] for c in group_cols] + [T.StructField("drawn", _CENTRES)])
-        return points.join(F.broadcast(spark.createDataFrame(rows, schema)), group_cols).withColumn("near", nearest_of(F.col("drawn"), F.col("x"), F.col("y")))
+        return with_nearest(points, group_cols, {g: np.array(sorted(places)) for g, places in drawn.items()})
 
     for turn in range(rounds if drawn else 0):
         judged = near()
-        costs = judged.groupBy(*group_cols).agg(F.sum("near.d2").alias("cost"))
+        costs = judged.groupBy(*group_cols).agg(F.sum("d2").alias("cost"))
         chance = F.pmod(F.xxhash64(F.lit(seed), F.lit(turn), "x", "y"), F.lit(1 << 40)) / float(1 << 40)
-        picked = judged.join(F.broadcast(costs), group_cols).where(chance * F.col("cost") < 2 * k * F.col("near.d2")).select(*group_cols, "x", "y").distinct()
+        picked = judged.join(F.broadcast(costs), group_cols).where(chance * F.col("cost") < 2 * k * F.col("d2")).select(*group_cols, "x", "y").distinct()
         for row in picked.collect():
             drawn[tuple(row[c] for c in group_cols)].add((row["x"], row["y"]))
     if drawn:
         weights = {(*(row[c] for c in group_cols), row["cluster"]): row["n"]
-                   for row in near().groupBy(*group_cols, F.col("near.cluster").alias("cluster")).agg(F.count("*").alias("n")).collect()}
+                   for row in near().groupBy(*group_cols, "cluster").agg(F.count("*").alias("n")).collect()}
         for g, places in drawn.items():
             found = np.array(sorted(places))
             weight = np.array([weights.get((*g, number), 0) for number in range(len(found))], dtype=float)

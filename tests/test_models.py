@@ -217,3 +217,9 @@ def test_many_heavy_groups_are_fitted_side_by_side(spark, monkeypatch):
 def test_nearest_centre_of_equally_near_ones_is_the_smallest():
     number, d2 = kmeans._nearest(np.array([[0.0, 0.0], [2.0, 0.0], [5.0, 0.0]]), np.array([[1.0, 0.0], [-1.0, 0.0], [3.0, 0.0]]))
     assert number.tolist() == [0, 0, 2] and d2.tolist() == [1.0, 1.0, 4.0]
+
+
+def test_points_get_the_nearest_centre_of_their_group(spark):
+    points = spark.createDataFrame([(0, 0.0, 0.0), (0, 4.0, 0.0), (1, 4.0, 0.0), (2, 0.0, 0.0)], "band int, x double, y double")
+    found = kmeans.with_nearest(points, ["band"], {(0,): np.array([[0.0, 1.0], [4.0, 2.0]]), (1,): np.array([[4.0, 0.0]])})
+    assert sorted(map(tuple, found.collect())) == [(0, 0.0, 0.0, 0, 1.0), (0, 4.0, 0.0, 1, 4.0), (1, 4.0, 0.0, 0, 0.0)]
