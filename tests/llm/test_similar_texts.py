@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from curbside.llm import set_join
 from curbside.llm.components import connected_components
 from curbside.llm.packing import best_fit_decreasing, pack_evenly, shard_by_size
 from curbside.llm.passages import PassageConfig, compact_windows, match_passages, repeated_passages
@@ -66,6 +67,43 @@ def test_groups_equal_all_pairs(spark, config):
     assert sorted(map(tuple, found), key=str) == _expected(rows, config.width, config.percent)
 
 
+def test_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    draw, base, compared = random.Random(8), [f"w{k}" for k in range(150)], []
+    rows = []
+    for number in range(400):
+        words = list(base)
+        for at in draw.sample(range(150), draw.randrange(12)):
+            words[at] = f"new{number}-{at}"
+        rows.append((number, " ".join(words)))
+
+    def with_sets(pairs, sets):
+        compared.append(pairs.count())
+        return join(pairs, sets)
+
+    join = set_join._with_sets
+    monkeypatch.setattr(set_join, "_with_sets", with_sets)
+    found = similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).select("id", "n_shingles", "component_id").collect()
+    assert sorted(map(tuple, found), key=str) == _expected(rows, 5, 80)
+    assert sum(compared) < 5 * len(rows)
+
+
+def test_no_link_is_lost_between_sets_with_one_centre(spark):
+    draw = random.Random(3)
+    sets = [set(range(40))]
+    for _ in range(250):
+        near = set(draw.choice(sets[-20:]))
+        near -= set(draw.sample(sorted(near), draw.randrange(len(near) // 5)))
+        sets.append(near | {draw.randrange(90) for _ in range(draw.randrange(9))})
+    frame = spark.createDataFrame([(key, sorted(s)) for key, s in enumerate(sets)], "key long, shingles array<long>")
+    centre = 125
+    pairs = spark.createDataFrame([(centre, key) for key in range(len(sets)) if key != centre], "a long, b long")
+    linked = lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    found = set(map(tuple, set_join._partners(set_join._compare_with_centres(pairs, frame, 80), 80).collect()))
+    others = [key for key in range(len(sets)) if key != centre]
+    expected = {(a, b) for a in others for b in others if a < b and linked(a, b) and not (linked(a, centre) and linked(b, centre))}
+    assert len(expected) > 100 and expected <= found
+
+
 def test_one_row_of_each_group_stays(spark):
     frame = spark.createDataFrame([(*row, "mine") for row in ODD], "doc_id long, text string, key string")
     kept = drop_similar_texts(frame)
