@@ -161,3 +161,14 @@ def test_all_regions_mode_keeps_only_overlaps(spark):
     trips = trips.withColumn("trip_distance", F.lit(1.0)).withColumn("passenger_count", F.lit(1))
     got = [r["inside"] for r in enrich(trips, index, CleaningConfig(region_mode="all")).collect()]
     assert got == [True, False]
+
+
+def test_outlines_are_judged_without_computing_their_points_again(spark):
+    """Within a function over an array, every mention of the points would be computed for each vertex."""
+    ring = close_ring(pairs_to_ring("vertices"))
+    judged = str(is_degenerate(ring))
+    assert judged.count("array_distinct") == 1 and judged.count("vertices") == 1
+    assert str(closest_point("edges", F.lit(1.0), F.lit(2.0))).count("array_min") == 1
+    rows = [([[0.0, 0.0], [1.0, 0.0], [0.0, 1.0]],), ([[0.0, 0.0], [1.0, 1.0], [2.0, 2.0]],), ([[0.0, 0.0], [0.0, 0.0]],), ([],)]
+    found = spark.createDataFrame(rows, "vertices array<array<double>>").select(is_degenerate(ring).alias("d"), F.size(ring).alias("n")).collect()
+    assert [(r.d, r.n) for r in found] == [(False, 4), (True, 4), (True, 2), (True, 0)]
