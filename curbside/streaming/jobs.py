@@ -25,7 +25,7 @@ from curbside.operators.containment import RegionIndex
 from curbside.plans.recommend import prepare, recommend_frame
 from curbside.plans.serving import published_frame
 from curbside.schema import CLEAN_COLUMNS, REQUEST_SCHEMA, TRIP_SCHEMA
-from curbside.session import fresh_work_dir
+from curbside.session import fresh_work_dir, stored
 from curbside.sources.tables import Tables, conform
 
 LATE_AFTER_HOURS = 24
@@ -198,12 +198,9 @@ def stream_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to the request stream against the published hotspots."""
     tables = Tables(spark, data_dir)
     work = fresh_work_dir(spark, "stream-recommend")
-    published = published_frame(tables.mined_hotspots()).persist()
-    try:
-        reqs = read_stream(spark, tables.path("ride_requests"), REQUEST_SCHEMA)
-        _run(recommend_stream_job(reqs, published, f"{work}/sink", f"{work}/checkpoint"))
-    finally:
-        published.unpersist()
+    published = stored(published_frame(tables.mined_hotspots()).drop("wkt"), "published")
+    reqs = read_stream(spark, tables.path("ride_requests"), REQUEST_SCHEMA)
+    _run(recommend_stream_job(reqs, published, f"{work}/sink", f"{work}/checkpoint"))
     cols = ["request_id", "rank", "id", "score", "distance_m", "lng", "lat", "letter", "directions_url"]
     try:
         return spark.read.parquet(f"{work}/sink").select(*cols)
